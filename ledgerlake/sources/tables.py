@@ -53,13 +53,22 @@ def write_table(df: DataFrame, location: str) -> None:
     DataFrame's own input files is refused: the job would read the table it is
     replacing.
     """
-    target = location.rstrip("/")
+    target = _path_part(location)
     for path in df.inputFiles():
-        if path.rstrip("/") == target or path.startswith(target + "/"):
+        source = _path_part(path)
+        if source == target or source.startswith(target + "/"):
             raise ValueError(f"refusing to write {location}: it is an input of the table being written")
     df.write.mode("overwrite").parquet(location)
 
 
+def _path_part(location: str) -> str:
+    """The path of a location without scheme and host, so that '/x' and
+    'file:///x' compare equal."""
+    from urllib.parse import unquote, urlparse
+
+    return unquote(urlparse(location).path).rstrip("/")
+
+
 def write_and_reload(df: DataFrame, location: str, schema: T.StructType) -> DataFrame:
     """Write the table and return a typed read of what was written, which also
     cuts the lineage for the steps that follow."""
