@@ -35,14 +35,37 @@ _LOOSE_OBJECT_BODY = "struct<data: map<string, string>>"
 _LOOSE_ARRAY_BODY = "struct<data: array<string>>"
 
 
-def _entries_by_key(body: Column, typed_body: str, entry_schema: str) -> Column:
-    """``data`` as a map of typed entries.  When the typed parse rejects the
-    body, the entries are parsed one by one so one odd entry loses only
-    itself."""
-    typed = F.from_json(body, typed_body).getField("data")
-    loose = F.from_json(body, _LOOSE_OBJECT_BODY).getField("data")
+def spread(payloads: DataFrame) -> DataFrame:
+    """Spread landed responses that arrive in fewer splits than the cluster
+    has cores (a few large files) before the CPU-heavy JSON parsing.  An input
+    that is already split finely enough, such as a large landing folder, is
+    left as it is, so no shuffle is added there."""
+    if payloads.isStreaming:
+        return payloads
+    cores = payloads.sparkSession.sparkContext.defaultParallelism
+    if payloads.rdd.getNumPartitions() >= cores:
+        return payloads
+    return payloads.repartition(cores)
+
+
+def _with_entries(payloads: DataFrame, typed_body: str, entry_schema: str) -> DataFrame:
+    """Add ``_data``: ``data`` as a map of typed entries.  When the typed
+    parse rejects a body, its entries are parsed one by one so one odd entry
+    loses only itself.  The typed parse runs once per body."""
+    with_typed = spread(payloads).withColumn("_typed", F.from_json(F.col("body"), typed_body).getField("data"))
+    loose = F.from_json(F.col("body"), _LOOSE_OBJECT_BODY).getField("data")
     reparsed = F.transform_values(loose, lambda _k, v: F.from_json(v, entry_schema))
-    return F.when(typed.isNotNull(), typed).otherwise(reparsed)
+    typed = F.col("_typed")
+    return with_typed.withColumn("_data", F.when(typed.isNotNull(), typed).otherwise(reparsed)).drop("_typed")
+
+
+def _explode_entries(parsed: DataFrame) -> DataFrame:
+    """One row per entry of ``_data``.  ``explode_outer`` plus a filter keeps
+    the optimizer from inferring a ``size(data) > 0`` filter from the
+    generator and evaluating it, with the whole JSON parse, a second time
+    below the repartition."""
+    exploded = parsed.select("seq", "observed_at", F.explode_outer("_data").alias("key", "entry"))
+    return exploded.where(F.col("key").isNotNull())
 
 
 def _asset_key(key: Column) -> Column:
@@ -50,11 +73,7 @@ def _asset_key(key: Column) -> Column:
 
 
 def _quote_entries(payloads: DataFrame, currency: str) -> DataFrame:
-    entries = payloads.select(
-        "seq",
-        "observed_at",
-        F.explode(_entries_by_key(F.col("body"), _QUOTE_BODY, _QUOTE_ENTRY)).alias("key", "entry"),
-    )
+    entries = _explode_entries(_with_entries(payloads, _QUOTE_BODY, _QUOTE_ENTRY))
     quote = F.col("entry.quote")
     return entries.where(F.coalesce(F.map_contains_key(quote, F.lit(currency)), F.lit(False))).select(
         "seq",
@@ -100,7 +119,7 @@ def quarantine_quote_payloads(payloads: DataFrame, currency: str = EURO) -> Data
     """
     body = F.col("body")
     parsed_any = F.from_json(body, "struct<data: string, status: struct<error_message: string>>")
-    data = _entries_by_key(body, _QUOTE_BODY, _QUOTE_ENTRY)
+    data = F.col("_data")
     usable = F.filter(
         F.map_entries(data),
         lambda e: F.coalesce(F.map_contains_key(e["value"]["quote"], F.lit(currency)), F.lit(False))
@@ -119,7 +138,7 @@ def quarantine_quote_payloads(payloads: DataFrame, currency: str = EURO) -> Data
         .when(data.isNull(), F.lit("data is not an object of asset entries"))
         .otherwise(F.lit(f"no entry quoted in currency {currency}"))
     )
-    flagged = payloads.select(
+    flagged = _with_entries(payloads, _QUOTE_BODY, _QUOTE_ENTRY).select(
         "seq",
         "observed_at",
         "body",
@@ -137,11 +156,7 @@ def parse_asset_info(payloads: DataFrame) -> DataFrame:
 
 def logo_rows(payloads: DataFrame) -> DataFrame:
     """The row-level part of ``parse_asset_info`` (copies give copies)."""
-    entries = payloads.select(
-        "seq",
-        "observed_at",
-        F.explode(_entries_by_key(F.col("body"), _INFO_BODY, _INFO_ENTRY)).alias("key", "entry"),
-    )
+    entries = _explode_entries(_with_entries(payloads, _INFO_BODY, _INFO_ENTRY))
     return (
         entries.select(
             "seq",
@@ -163,7 +178,11 @@ def parse_catalog(payloads: DataFrame) -> DataFrame:
         F.from_json(body, _LOOSE_ARRAY_BODY).getField("data"), lambda v: F.from_json(v, _CATALOG_ENTRY)
     )
     data = F.when(typed.isNotNull(), typed).otherwise(loose)
-    rows = payloads.select("seq", "observed_at", F.posexplode(data).alias("pos", "entry"))
+    rows = (
+        spread(payloads)
+        .select("seq", "observed_at", F.posexplode_outer(data).alias("pos", "entry"))
+        .where(F.col("pos").isNotNull())
+    )
     return rows.select(
         "seq",
         "observed_at",
