@@ -89,11 +89,21 @@ def refresh_and_value(
     return write_and_reload(new_history, f"{out}/history", schemas.HISTORY)
 
 
+def _judged_forms(forms: DataFrame, out: str) -> DataFrame:
+    """Validated submissions, written once and read back: id assignment reads
+    them twice (rows and per-range counts), and the written table spares
+    parsing and validating the forms again."""
+    validated = validate_transactions(forms)
+    location = f"{out}/work/validated_forms"
+    write_table(validated, location)
+    return validated.sparkSession.read.schema(validated.schema).parquet(location)
+
+
 def record_purchases(ledger: DataFrame, quotes: DataFrame, forms: DataFrame, out: str) -> DataFrame:
     """Parse and validate submissions, append the accepted ones with ids after
     the largest stored id, and register their assets.  Returns the new ledger;
     the new quote table and the rejected submissions are written beside it."""
-    validated = validate_transactions(forms)
+    validated = _judged_forms(forms, out)
     write_table(validated.where(~F.col("accepted")), f"{out}/quarantine/purchase_forms")
     new_ledger = write_and_reload(append_transactions(ledger, validated), f"{out}/ledger", schemas.LEDGER)
     write_and_reload(register_assets(quotes, new_ledger), f"{out}/quotes", schemas.QUOTES)
@@ -135,7 +145,7 @@ def daily_close(
     refresh quotes, value the portfolios and write the history.  Returns the
     new history; ledger, quotes and set-aside requests are written beside it.
     """
-    validated_forms = validate_transactions(forms)
+    validated_forms = _judged_forms(forms, out)
     validated_edits = validate_edits(edits)
     write_table(validated_forms.where(~F.col("accepted")), f"{out}/quarantine/purchase_forms")
     write_table(validated_edits.where(~F.col("accepted")), f"{out}/quarantine/ledger_edits")
