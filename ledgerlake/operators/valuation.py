@@ -99,3 +99,36 @@ def holdings_report(ledger: DataFrame, quotes: DataFrame) -> DataFrame:
         grouped_integer(F.col("profit")).alias("profit_text"),
         gain_or_loss(F.col("profit")).alias("profit_sign"),
     )
+
+
+def asset_allocation(ledger: DataFrame, quotes: DataFrame) -> DataFrame:
+    """Each priced holding's share of its portfolio's priced value.
+
+    Over the ``positions_by_portfolio`` rows with a value: ``share = value /
+    sum of the portfolio's values``, NULL when that sum is not above zero.
+    The window per portfolio holds one row per asset it holds.
+    """
+    from pyspark.sql import Window
+
+    priced = positions_by_portfolio(ledger, quotes).where(F.col("value").isNotNull())
+    total = F.sum("value").over(Window.partitionBy("portfolio_id"))
+    return priced.select(
+        "portfolio_id",
+        "asset_id",
+        "symbol",
+        "value",
+        total.alias("portfolio_value"),
+        F.when(total > 0, F.col("value") / total).alias("share"),
+    )
+
+
+def monthly_purchases(ledger: DataFrame) -> DataFrame:
+    """Purchases and money spent per portfolio and calendar month of
+    purchase: purchase count, distinct assets bought, and the sum of the
+    recorded costs (NULL costs skipped)."""
+    month = F.trunc(F.to_date("purchased_at"), "month").alias("month")
+    return ledger.groupBy("portfolio_id", month).agg(
+        F.count(F.lit(1)).alias("n_purchases"),
+        F.count_distinct("asset_id").alias("n_assets"),
+        F.sum("total_cost").cast("decimal(38,2)").alias("total_spent"),
+    )

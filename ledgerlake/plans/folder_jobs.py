@@ -231,6 +231,15 @@ def approx_top_assets_by_purchases_in(spark: SparkSession, root: str) -> DataFra
     return estimates.approx_top_assets_by_purchases(TableFolder(spark, root).ledger)
 
 
+def asset_allocation_in(spark: SparkSession, root: str) -> DataFrame:
+    t = TableFolder(spark, root)
+    return valuation.asset_allocation(t.ledger, t.quotes)
+
+
+def monthly_purchases_in(spark: SparkSession, root: str) -> DataFrame:
+    return valuation.monthly_purchases(TableFolder(spark, root).ledger)
+
+
 # History
 
 
@@ -247,6 +256,10 @@ def history_bands_in(spark: SparkSession, root: str) -> DataFrame:
     return history.history_bands(TableFolder(spark, root).history)
 
 
+def portfolio_value_changes_in(spark: SparkSession, root: str) -> DataFrame:
+    return history.portfolio_value_changes(TableFolder(spark, root).history)
+
+
 def daily_history_in(spark: SparkSession, root: str) -> DataFrame:
     return history.daily_history(TableFolder(spark, root).valuation_runs)
 
