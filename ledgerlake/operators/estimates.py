@@ -12,16 +12,23 @@ from ledgerlake.operators.valuation import portfolio_totals_by_portfolio
 PROFIT_PERCENTILES = (0.01, 0.05, 0.25, 0.5, 0.75, 0.95, 0.99)
 
 
-def approx_holders_per_asset(ledger: DataFrame, relative_sd: float = 0.01) -> DataFrame:
-    """Estimated number of distinct portfolios per held asset.
+def approx_holders_per_asset(ledger: DataFrame, relative_sd: float | None = None) -> DataFrame:
+    """Number of distinct portfolios that bought each held asset.
 
-    HyperLogLog++ sketches merged across tasks; ``relative_sd = 0.01`` keeps
-    every estimate well inside 5% of the exact count (small counts are
-    counted almost exactly by the sketch's linear-counting range).
+    By default the count is exact and costs about what a sketch costs: the
+    (asset, portfolio) pairs are deduplicated on the map side, shuffled by
+    pair (so an asset bought by many portfolios spreads over many tasks) and
+    counted per asset.  A HyperLogLog++ sketch tight enough for a 5% bound
+    (``relative_sd = 0.01``) carries about 12 KB per asset per task, which
+    outgrows the pairs when many assets meet many tasks; pass
+    ``relative_sd`` to use it anyway.
     """
-    return ledger.groupBy("asset_id").agg(
-        F.approx_count_distinct("portfolio_id", rsd=relative_sd).cast("double").alias("holders")
-    )
+    if relative_sd is not None:
+        return ledger.groupBy("asset_id").agg(
+            F.approx_count_distinct("portfolio_id", rsd=relative_sd).cast("double").alias("holders")
+        )
+    pairs = ledger.select("asset_id", "portfolio_id").distinct()
+    return pairs.groupBy("asset_id").agg(F.count("portfolio_id").cast("double").alias("holders"))
 
 
 def approx_profit_quantiles(

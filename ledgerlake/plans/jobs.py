@@ -99,6 +99,15 @@ def _judged_forms(forms: DataFrame, out: str) -> DataFrame:
     return validated.sparkSession.read.schema(validated.schema).parquet(location)
 
 
+def _judged_edits(edits: DataFrame, out: str) -> DataFrame:
+    """Validated edit requests, written once and read back: outcomes and the
+    new ledger both read them several times."""
+    validated = validate_edits(edits)
+    location = f"{out}/work/validated_edits"
+    write_table(validated, location)
+    return validated.sparkSession.read.schema(validated.schema).parquet(location)
+
+
 def record_purchases(ledger: DataFrame, quotes: DataFrame, forms: DataFrame, out: str) -> DataFrame:
     """Parse and validate submissions, append the accepted ones with ids after
     the largest stored id, and register their assets.  Returns the new ledger;
@@ -114,7 +123,7 @@ def apply_ledger_edits(ledger: DataFrame, edits: DataFrame, out: str) -> DataFra
     """Apply a batch of updates and deletes in request order.  Rejected
     requests are set aside and every request's outcome is reported beside the
     new ledger, which is returned."""
-    validated = validate_edits(edits)
+    validated = _judged_edits(edits, out)
     write_table(validated.where(~F.col("accepted")), f"{out}/quarantine/ledger_edits")
     write_table(edit_outcomes(ledger, validated), f"{out}/edit_outcomes")
     return write_and_reload(apply_edits(ledger, validated), f"{out}/ledger", schemas.LEDGER)
@@ -146,7 +155,7 @@ def daily_close(
     new history; ledger, quotes and set-aside requests are written beside it.
     """
     validated_forms = _judged_forms(forms, out)
-    validated_edits = validate_edits(edits)
+    validated_edits = _judged_edits(edits, out)
     write_table(validated_forms.where(~F.col("accepted")), f"{out}/quarantine/purchase_forms")
     write_table(validated_edits.where(~F.col("accepted")), f"{out}/quarantine/ledger_edits")
     appended = append_transactions(ledger, validated_forms)
