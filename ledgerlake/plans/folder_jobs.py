@@ -22,7 +22,7 @@ from ledgerlake.plans.folder import TableFolder
 from ledgerlake.sources import forms, payloads
 from ledgerlake.sources.tables import load_history, load_ledger, load_quotes, new_location, write_and_reload
 from ledgerlake.streaming import streams
-from ledgerlake.streaming.tables import AppendedTable, VersionedTable
+from ledgerlake.streaming.tables import AppendedTable, EditedLedger, VersionedTable
 
 AS_OF: datetime = DEFAULT_AS_OF
 TTL_MINUTES = 15
@@ -374,7 +374,7 @@ def purchase_stream_in(spark: SparkSession, root: str) -> DataFrame:
 def ledger_edit_stream_in(spark: SparkSession, root: str) -> DataFrame:
     t = TableFolder(spark, root)
     base = new_location(spark, "ledger_edit_stream")
-    table = VersionedTable(spark, f"{base}/ledger", schemas.LEDGER, t.ledger)
+    table = EditedLedger(spark, f"{base}/ledger", t.ledger)
     streams.run_to_end(
         streams.ledger_edit_stream(_stream_of(spark, t, "ledger_edits"), table, f"{base}/_checkpoint", f"{base}/quarantine")
     )
