@@ -22,7 +22,7 @@ from ledgerlake.plans.folder import TableFolder
 from ledgerlake.sources import forms, payloads
 from ledgerlake.sources.tables import load_history, load_ledger, load_quotes, new_location, write_and_reload
 from ledgerlake.streaming import streams
-from ledgerlake.streaming.tables import AppendedTable, EditedLedger, VersionedTable
+from ledgerlake.streaming.tables import AppendedTable, EditedLedger, UpsertedTable, VersionedTable
 
 AS_OF: datetime = DEFAULT_AS_OF
 TTL_MINUTES = 15
@@ -347,7 +347,7 @@ def logo_stream_in(spark: SparkSession, root: str) -> DataFrame:
 def history_stream_in(spark: SparkSession, root: str) -> DataFrame:
     t = TableFolder(spark, root)
     base = new_location(spark, "history_stream")
-    table = VersionedTable(spark, f"{base}/history", streams.DAILY_HISTORY)
+    table = UpsertedTable(spark, f"{base}/history", streams.DAILY_HISTORY, ["portfolio_id", "day"])
     streams.run_to_end(streams.history_stream(_stream_of(spark, t, "valuation_runs"), table, f"{base}/_checkpoint"))
     return table.current()
 
@@ -384,7 +384,7 @@ def ledger_edit_stream_in(spark: SparkSession, root: str) -> DataFrame:
 def positions_stream_in(spark: SparkSession, root: str) -> DataFrame:
     t = TableFolder(spark, root)
     base = new_location(spark, "positions_stream")
-    table = VersionedTable(spark, f"{base}/positions", streams.POSITIONS)
+    table = UpsertedTable(spark, f"{base}/positions", streams.POSITIONS, ["asset_id"])
     streams.run_to_end(streams.positions_stream(_stream_of(spark, t, "ledger"), t.quotes, table, f"{base}/_checkpoint"))
     return table.current()
 
