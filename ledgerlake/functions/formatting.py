@@ -18,3 +18,27 @@ def grouped_decimal(amount: Column) -> Column:
 def gain_or_loss(amount: Column) -> Column:
     """'gain' above zero, 'loss' at or below zero, NULL when NULL."""
     return F.when(amount > 0, F.lit("gain")).when(amount <= 0, F.lit("loss"))
+
+
+def day_label(day: Column) -> Column:
+    """A date as '01-Jul-22' (English month abbreviations)."""
+    return F.date_format(day, "dd-MMM-yy")
+
+
+def format_report(df, amounts=(), signed=(), dates=()):
+    """Display columns for an export: each column in ``amounts`` as grouped
+    text (whole numbers for integers, at most 3 decimals otherwise), a
+    ``<column>_sign`` of 'gain' or 'loss' for each column in ``signed``, and
+    each column in ``dates`` as a day label.  Other columns pass through."""
+    from pyspark.sql import types as T
+
+    out = df
+    for name in signed:
+        out = out.withColumn(f"{name}_sign", gain_or_loss(F.col(name)))
+    for name in amounts:
+        kind = df.schema[name].dataType
+        text = grouped_integer(F.col(name)) if isinstance(kind, T.IntegralType) else grouped_decimal(F.col(name))
+        out = out.withColumn(name, text)
+    for name in dates:
+        out = out.withColumn(name, day_label(F.col(name)))
+    return out

@@ -102,3 +102,24 @@ TABLES = {
 
 def column_names(schema: T.StructType) -> list[str]:
     return [f.name for f in schema.fields]
+
+
+def conform(df, kind: str):
+    """Coerce rows to the stored types of table ``kind``: every column cast
+    to its declared type, decimals rounded half away from zero to their scale
+    (quantities to 15 places; costs, prices and percentages to 2) and missing
+    columns added as NULL, in the declared order."""
+    from pyspark.sql import functions as F
+
+    schema = TABLES[kind]
+    present = set(df.columns)
+    columns = []
+    for field in schema.fields:
+        value = F.col(field.name) if field.name in present else F.lit(None)
+        if isinstance(field.dataType, T.DecimalType):
+            source = df.schema[field.name].dataType if field.name in present else None
+            if not isinstance(source, T.DecimalType):
+                value = value.cast("decimal(38,18)")
+            value = F.round(value, field.dataType.scale)
+        columns.append(value.cast(field.dataType).alias(field.name))
+    return df.select(*columns)

@@ -30,6 +30,12 @@ def read_table(spark: SparkSession, location: str, schema: T.StructType) -> Data
         raise
 
 
+def load_table(spark: SparkSession, location: str, kind: str) -> DataFrame:
+    """Typed read of a stored table or landed input by kind ('ledger',
+    'quotes', 'history', 'quote_payloads', ...)."""
+    return read_table(spark, location, schemas.TABLES[kind])
+
+
 def load_ledger(spark: SparkSession, location: str) -> DataFrame:
     """The purchase ledger: one row per stored purchase, values unchanged."""
     return read_table(spark, location, schemas.LEDGER)
@@ -45,14 +51,17 @@ def load_history(spark: SparkSession, location: str) -> DataFrame:
     return read_table(spark, location, schemas.HISTORY)
 
 
-def write_table(df: DataFrame, location: str) -> None:
-    """Write ``df`` as the complete table at ``location``.
+def write_table(df: DataFrame, location: str, kind: str | None = None) -> None:
+    """Write ``df`` as the complete table at ``location``; with ``kind``, rows
+    are first coerced to that table's stored types (``schemas.conform``).
 
     Overwrite mode makes a rerun or a retried write replace what an earlier
     attempt left, so rows never appear twice.  Writing over one of the
     DataFrame's own input files is refused: the job would read the table it is
     replacing.
     """
+    if kind is not None:
+        df = schemas.conform(df, kind)
     target = _path_part(location)
     for path in df.inputFiles():
         source = _path_part(path)
