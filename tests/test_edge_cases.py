@@ -166,3 +166,25 @@ def test_validation_rules(spark):
     ).select("seq", F.lit(None).cast("timestamp_ntz").alias("requested_at"), "action", F.lit(1).cast("long").alias("txn_id"), "qty", "total_cost")
     got = {r.seq: (r.accepted, r.qty) for r in validate_edits(edits).collect()}
     assert got == {1: (False, Decimal("1")), 2: (True, Decimal("1.123")), 3: (True, None), 4: (False, Decimal("1"))}
+
+
+def test_wall_clock_differences_ignore_session_zone(spark):
+    from ledgerlake.functions.timecols import as_utc_instant, epoch_micros, seconds_between
+
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        # 02:30 on 2024-03-10 does not exist in New York; as wall-clock time it still counts
+        pairs = [(datetime(2024, 3, 10, 1, 59), datetime(2024, 3, 10, 3, 1, 0, 250000)),
+                 (datetime(2024, 11, 3, 0, 30), datetime(2024, 11, 3, 2, 30)),
+                 (datetime(1969, 12, 31, 23, 59, 59, 1), datetime(1970, 1, 1))]
+        df = spark.createDataFrame([(a.isoformat(), b.isoformat()) for a, b in pairs], "a string, b string").select(
+            F.col("a").cast("timestamp_ntz").alias("a"), F.col("b").cast("timestamp_ntz").alias("b"))
+        got = [r.s for r in df.select(seconds_between(F.col("a"), F.col("b")).alias("s")).collect()]
+        assert got == [(b - a).total_seconds() for a, b in pairs]
+        micros = [r.m for r in df.select(epoch_micros(F.col("a")).alias("m")).collect()]
+        assert micros == [int((a - datetime(1970, 1, 1)) / timedelta(microseconds=1)) for a, _ in pairs]
+        utc = df.select(F.unix_micros(as_utc_instant(F.col("b"))).alias("u")).collect()
+        assert [r.u for r in utc] == [int((b - datetime(1970, 1, 1)) / timedelta(microseconds=1)) for _, b in pairs]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
