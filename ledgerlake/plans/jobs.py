@@ -15,6 +15,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ledgerlake import schemas
 from ledgerlake.functions.timecols import DEFAULT_AS_OF, ntz_literal
@@ -29,10 +30,13 @@ from ledgerlake.operators.quotes import (
     stale_assets,
 )
 from ledgerlake.sources.forms import validate_edits, validate_transactions
-from ledgerlake.sources.payloads import parse_asset_info, parse_quotes, quarantine_quote_payloads
+from ledgerlake.sources.payloads import logo_rows, quarantine_quote_payloads, quote_rows
 from ledgerlake.sources.tables import write_and_reload, write_table
 
 
+STALE_IDS = T.StructType([T.StructField("asset_id", T.LongType())])
+
+
 def refresh_quotes(
     ledger: DataFrame,
     quotes: DataFrame,
@@ -40,6 +44,7 @@ def refresh_quotes(
     info_payloads: DataFrame,
     as_of: datetime | str = DEFAULT_AS_OF,
     ttl_minutes: float = 15,
+    stale: DataFrame | None = None,
 ) -> DataFrame:
     """The quote table with stale, held, registered assets refreshed.
 
@@ -47,12 +52,16 @@ def refresh_quotes(
     restricted to the stale assets before the newest one per asset is taken;
     the newest quote is applied unless older than the stored one, then the
     newest logo.  Other rows are unchanged even if newer observations exist,
-    and no row is inserted.
+    and no row is inserted.  ``stale`` may pass the stale ids when they are
+    already known.
     """
     cutoff = ntz_literal(as_of)
-    stale = stale_assets(ledger, quotes, as_of, ttl_minutes)
-    observed = parse_quotes(quote_payloads.where(F.col("observed_at") <= cutoff)).join(stale, "asset_id", "left_semi")
-    logos = parse_asset_info(info_payloads.where(F.col("observed_at") <= cutoff)).join(stale, "asset_id", "left_semi")
+    if stale is None:
+        stale = stale_assets(ledger, quotes, as_of, ttl_minutes)
+    # The newest row per asset ignores copies of a response, so the row-level
+    # parse is enough and saves the deduplicating shuffle.
+    observed = quote_rows(quote_payloads.where(F.col("observed_at") <= cutoff)).join(stale, "asset_id", "left_semi")
+    logos = logo_rows(info_payloads.where(F.col("observed_at") <= cutoff)).join(stale, "asset_id", "left_semi")
     return apply_logos(apply_quotes(quotes, latest_quotes(observed)), latest_logos(logos))
 
 
@@ -65,10 +74,15 @@ def refresh_quotes_job(
     as_of: datetime | str = DEFAULT_AS_OF,
     ttl_minutes: float = 15,
 ) -> DataFrame:
-    """Refresh and write the quote table; unusable responses are set aside."""
+    """Refresh and write the quote table; unusable responses are set aside.
+    The stale ids (the fetch list) are written once and read back, so the
+    ledger is scanned for them once."""
     usable = quote_payloads.where(F.col("observed_at") <= ntz_literal(as_of))
     write_table(quarantine_quote_payloads(usable), f"{out}/quarantine/quote_payloads")
-    new_quotes = refresh_quotes(ledger, quotes, quote_payloads, info_payloads, as_of, ttl_minutes)
+    stale = write_and_reload(
+        stale_assets(ledger, quotes, as_of, ttl_minutes), f"{out}/work/stale_assets", STALE_IDS
+    )
+    new_quotes = refresh_quotes(ledger, quotes, quote_payloads, info_payloads, as_of, ttl_minutes, stale)
     return write_and_reload(new_quotes, f"{out}/quotes", schemas.QUOTES)
 
 
