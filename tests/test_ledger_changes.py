@@ -2,7 +2,6 @@
 whole tables."""
 
 import pytest
-from pyspark.sql import functions as F
 
 from ledgerlake.operators import ledger as ledger_ops
 from ledgerlake.operators import quotes as quote_ops
