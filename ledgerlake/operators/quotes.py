@@ -130,6 +130,40 @@ def quote_age_report(
     )
 
 
+def stale_fetch_plan(
+    ledger: DataFrame,
+    quotes: DataFrame,
+    as_of: datetime | str = DEFAULT_AS_OF,
+    ttl_minutes: float = 15,
+    ids_per_request: int = 5,
+    calls_per_request: int = 2,
+    daily_quota: int = 333,
+) -> DataFrame:
+    """The fetch list as batched requests within a daily request quota.
+
+    Stale held assets (``stale_assets``), never-quoted ones first, then the
+    oldest quotes, asset id breaking ties.  Each run of ``ids_per_request``
+    assets in that order shares one batch, which costs ``calls_per_request``
+    calls (a quote and an info request); ``within_quota`` tells whether the
+    batch's calls fit in ``daily_quota``.  The numbering window spans the
+    stale assets, at most one row per registered asset, never the ledger.
+    """
+    from pyspark.sql import Window
+
+    report = quote_age_report(ledger, quotes, as_of, ttl_minutes).where(F.col("stale"))
+    order = Window.orderBy(F.col("updated_at").asc_nulls_first(), F.col("asset_id"))
+    ranked = report.select("asset_id", "updated_at", "age_seconds", F.row_number().over(order).alias("fetch_rank"))
+    request = F.ceil(F.col("fetch_rank") / F.lit(ids_per_request)).cast("int")
+    return ranked.select(
+        "asset_id",
+        "updated_at",
+        "age_seconds",
+        F.col("fetch_rank").cast("int").alias("fetch_rank"),
+        request.alias("request_no"),
+        (request * F.lit(calls_per_request) <= F.lit(daily_quota)).alias("within_quota"),
+    )
+
+
 def apply_quotes(quotes: DataFrame, latest: DataFrame) -> DataFrame:
     """Overwrite stored quotes with the newest observations, never inserting
     and never going back in time.

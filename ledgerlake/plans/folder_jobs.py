@@ -110,6 +110,11 @@ def quote_age_report_in(spark: SparkSession, root: str) -> DataFrame:
     return quotes.quote_age_report(t.ledger, t.quotes, AS_OF, TTL_MINUTES)
 
 
+def stale_fetch_plan_in(spark: SparkSession, root: str) -> DataFrame:
+    t = TableFolder(spark, root)
+    return quotes.stale_fetch_plan(t.ledger, t.quotes, AS_OF, TTL_MINUTES)
+
+
 def apply_quotes_in(spark: SparkSession, root: str) -> DataFrame:
     t = TableFolder(spark, root)
     return quotes.apply_quotes(t.quotes, quotes.latest_quotes(payloads.quote_rows(t.quote_payloads)))

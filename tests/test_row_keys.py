@@ -24,6 +24,7 @@ KEYS = {
     "daily_last_quotes": ["asset_id", "day"],
     "stale_assets": ["asset_id"],
     "quote_age_report": ["asset_id"],
+    "stale_fetch_plan": ["asset_id"],
     "apply_quotes": ["asset_id"],
     "apply_logos": ["asset_id"],
     "register_assets": ["asset_id"],
