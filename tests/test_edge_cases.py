@@ -188,3 +188,21 @@ def test_wall_clock_differences_ignore_session_zone(spark):
         assert [r.u for r in utc] == [int((b - datetime(1970, 1, 1)) / timedelta(microseconds=1)) for _, b in pairs]
     finally:
         spark.conf.set("spark.sql.session.timeZone", before)
+
+
+def test_resubmissions_when_ids_do_not_follow_time(spark):
+    at = datetime(2024, 7, 1, 10, 0)
+    rows = [(1, 1, 1, 1, 1, at), (5, 1, 1, 1, 1, at + timedelta(minutes=8)), (3, 1, 1, 1, 1, at + timedelta(minutes=30)),
+            (7, 1, 1, 1, 1, at + timedelta(minutes=9)), (9, 1, 1, 1, 1, at + timedelta(minutes=35)),
+            (2, 1, 1, 1, 1, at + timedelta(minutes=55)), (4, 1, 1, 1, 1, at + timedelta(minutes=61)),
+            (6, 1, 1, 1, 1, at + timedelta(minutes=58))]
+    ledger = b.ledger(spark, rows)
+    window = timedelta(minutes=10)
+    want = {}
+    for txn, *_, t in rows:
+        lower = [(s_txn, t - s_t) for s_txn, *_, s_t in rows if s_txn < txn and timedelta(0) <= t - s_t <= window]
+        if lower:
+            best = max(lower)
+            want[txn] = (best[0], best[1].total_seconds())
+    got = {r.txn_id: (r.original_txn_id, r.gap_seconds) for r in ledger_ops.suspected_resubmissions(ledger).collect()}
+    assert got == want
