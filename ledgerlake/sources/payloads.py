@@ -12,7 +12,9 @@ Bodies are parsed with ``from_json`` against a declared schema, so numbers go
 straight from the JSON text to exact decimals (exponent notation included,
 rounded half away from zero to 18 places).  A malformed body gives no rows;
 an entry of an unexpected shape only loses that entry: a body the typed parse
-rejects as a whole is read again entry by entry.
+rejects as a whole is read again entry by entry.  That second path sees each
+entry as re-serialized JSON, whose numbers have passed through a double, so it
+is used only for the bodies the typed parse cannot read.
 """
 
 from __future__ import annotations
@@ -20,6 +22,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+# The market-data service's currency id for the euro.
 EURO = "2790"
 
 _QUOTE_FIELDS = (
