@@ -206,3 +206,20 @@ def test_resubmissions_when_ids_do_not_follow_time(spark):
             want[txn] = (best[0], best[1].total_seconds())
     got = {r.txn_id: (r.original_txn_id, r.gap_seconds) for r in ledger_ops.suspected_resubmissions(ledger).collect()}
     assert got == want
+
+
+def test_second_valuation_of_a_day_wins_and_an_empty_ledger_writes_nothing(spark):
+    quotes = b.quotes(spark, [dict(asset_id=1, price="10.00")])
+    hist = b.history(spark, [])
+    first = history_ops.upsert_snapshot(hist, b.ledger(spark, [(1, 1, 1, 1, 5)]), quotes, b.AS_OF)
+    second = history_ops.upsert_snapshot(first, b.ledger(spark, [(1, 1, 1, 3, 5)]), quotes, b.AS_OF)
+    emptied = history_ops.upsert_snapshot(second, b.ledger(spark, []), quotes, b.AS_OF)
+    assert [(r.total_value, r.total_profit) for r in emptied.collect()] == [(Decimal("30.00"), Decimal("25.00"))]
+
+
+def test_long_text_is_kept_whole(spark):
+    symbol, name = "ABCDEFGHIJKL", "A name that is much longer than thirty characters, kept whole"
+    ledger = b.ledger(spark, [(1, 1, 1, 1, 1)])
+    quotes = b.quotes(spark, [dict(asset_id=1, price="1.00", symbol=symbol, name=name)])
+    row = valuation.positions(ledger, quotes).first()
+    assert (row.symbol, row.name) == (symbol, name)
