@@ -141,14 +141,16 @@ def quarantine_quote_payloads(payloads: DataFrame, currency: str = EURO) -> Data
         .when(data.isNull(), F.lit("data is not an object of asset entries"))
         .otherwise(F.lit(f"no entry quoted in currency {currency}"))
     )
+    # The reason is worked out only for the few rows set aside, after the filter.
     flagged = _with_entries(payloads, _QUOTE_BODY, _QUOTE_ENTRY).select(
         "seq",
         "observed_at",
         "body",
+        "_data",
         F.coalesce(F.size(usable), F.lit(-1)).alias("_usable"),
-        reason.alias("reason"),
     )
-    return flagged.where(F.col("_usable") <= 0).drop("_usable").dropDuplicates(["seq"])
+    set_aside = flagged.where(F.col("_usable") <= 0)
+    return set_aside.select("seq", "observed_at", "body", reason.alias("reason")).dropDuplicates(["seq"])
 
 
 def parse_asset_info(payloads: DataFrame) -> DataFrame:
