@@ -40,12 +40,12 @@ def _let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), body)[0]
 
 
-def measure(docs: DataFrame, text: str = "text", lang: str | None = "lang") -> DataFrame:
-    """One row per document: the whole row as ``row``, its language, its counts
+def measure(docs: DataFrame, columns: list[str], text: str = "text", lang: str | None = "lang") -> DataFrame:
+    """One row per document: its ``columns`` as ``row``, its language, its counts
     and its short words in order.  A null text counts as empty."""
     content = F.coalesce(docs[text], F.lit(""))
     split = docs.select(
-        F.struct(*(docs[name] for name in docs.columns)).alias("row"),
+        F.struct(*(docs[name] for name in columns)).alias("row"),
         (docs[lang] if lang else F.lit(None)).cast("string").alias("lang"),
         F.filter(F.split(content, SPACES), lambda word: word != "").alias("words"),
         F.filter(F.split(content, "\n"), lambda line: line.rlike(r"[^ \t-\r]")).alias("lines"),
@@ -154,10 +154,12 @@ def assess(
     text: str = "text",
     lang: str | None = "lang",
     into: str = "quality",
+    columns: list[str] | None = None,
     min_words: int = MIN_WORDS,
     max_distance: float = MAX_DISTANCE,
 ) -> DataFrame:
-    """``docs`` with a struct column that holds the counts and the verdict.
+    """``columns`` of ``docs``, all by default, and a struct column that holds the
+    counts and the verdict.
 
     Fields: ``n_words``, ``word_chars``, ``n_symbols``, ``n_dup_lines`` (lines
     with a word that equal an earlier one), ``n_repeat_words`` (words inside
@@ -169,7 +171,8 @@ def assess(
     through, and repeated rows stay.
     """
     location = new_location(docs.sparkSession, "document_measures")
-    measure(docs.select(*(docs[name] for name in docs.columns if name != into)), text, lang).write.parquet(location)
+    kept_columns = [name for name in columns or docs.columns if name != into]
+    measure(docs, kept_columns, text, lang).write.parquet(location)
     measured = docs.sparkSession.read.parquet(location)
     references = language_references(measured)
     names = sorted({word for reference in references for word in reference.words})

@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlake.llm import bpe, language_id, mixing, near_duplicates, quality_rules, toxicity
+from ledgerlake.llm import ann, bpe, dialogue, html_text, language_id, mixing, near_duplicates, quality_rules, toxicity
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -22,7 +22,7 @@ def _held_out(key: str) -> Column:
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Word, repetition and sign counts of every document, and whether it is kept."""
     docs = _table(spark, folder, "documents").select("doc_id", "text", "lang")
-    return quality_rules.assess(docs).select("doc_id", "quality.*")
+    return quality_rules.assess(docs, columns=["doc_id"]).select("doc_id", "quality.*")
 
 
 def document_languages(spark: SparkSession, folder: str) -> DataFrame:
@@ -73,3 +73,20 @@ def _token_digests(docs: DataFrame, codec: bpe.BpeCodec) -> DataFrame:
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), " ").cast("binary"), 256).alias("ids_sha256"),
         F.sha2(codec.decode("ids").cast("binary"), 256).alias("decoded_sha256"),
     )
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of every web page."""
+    pages = _table(spark, folder, "pages").select("page_id", "url", "html")
+    return pages.select("page_id", "url", html_text.main_text("html").alias("text")).withColumn("n_chars", F.length("text").cast("long"))
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten nearest neighbours of every hundredth embedding among all others."""
+    vectors = _table(spark, folder, "embeddings").select("vec_id", "embedding")
+    return ann.nearest(vectors, vectors.filter("vec_id % 100 = 0"))
+
+
+def conversation_perspectives(spark: SparkSession, folder: str) -> DataFrame:
+    """Every conversation once per participant, who then speaks as the assistant."""
+    return dialogue.perspectives(_table(spark, folder, "conversations"))
