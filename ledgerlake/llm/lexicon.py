@@ -12,7 +12,7 @@ import mmap
 import struct
 from itertools import accumulate
 
-_HEADER = struct.Struct("<4Q")
+_HEADER = "<4Q"  # states, start state, arcs, words
 
 
 def _minimal_states(words: list[bytes]) -> tuple[list[tuple], int]:
@@ -67,7 +67,7 @@ def write_lexicon(entries: dict[bytes, tuple[int, ...]], path: str) -> None:
     finals = bytes(final for final, _ in states)
     numbers = [*first, *targets, *skips, *ends, *ids]
     with open(path, "wb") as file:
-        file.write(_HEADER.pack(len(states), start, len(labels), len(words)))
+        file.write(struct.pack(_HEADER, len(states), start, len(labels), len(words)))
         file.write(struct.pack(f"<{len(numbers)}I", *numbers))
         file.write(finals + labels)
 
@@ -78,11 +78,11 @@ class Lexicon:
     def __init__(self, path: str) -> None:
         with open(path, "rb") as file:
             self._file = mmap.mmap(file.fileno(), 0, access=mmap.ACCESS_READ)
-        states, self._start, arcs, words = _HEADER.unpack_from(self._file)
+        states, self._start, arcs, words = struct.unpack_from(_HEADER, self._file)
         sizes = (states + 1, arcs, arcs, words + 1)
         starts = list(accumulate(sizes, initial=0))
         self._finals = len(self._file) - states - arcs
-        numbers = memoryview(self._file)[_HEADER.size : self._finals].cast("I")
+        numbers = memoryview(self._file)[struct.calcsize(_HEADER) : self._finals].cast("I")
         self._first, self._targets, self._skips, self._ends = (numbers[a : a + n] for a, n in zip(starts, sizes))
         self._ids = numbers[starts[-1] :]
         self._labels = self._finals + states
