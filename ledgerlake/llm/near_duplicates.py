@@ -71,18 +71,28 @@ def _set_key(shingles: np.ndarray) -> int:
     return xxhash.xxh3_64_intdigest(shingles.tobytes()) - (1 << 63)
 
 
-def first_shingles(shingles: np.ndarray, frequent: np.ndarray, percent: int) -> np.ndarray:
-    """The part of a set that enters the matrix, rare shingles first.
+def frequency_ranks(shingles: np.ndarray, frequent: np.ndarray) -> np.ndarray:
+    """0 for shingles that are not known to be frequent, else their frequency.
 
-    ``frequent`` holds known frequent shingles in ascending order of frequency,
-    after one row of their sorted hashes."""
-    n = len(shingles)
-    need = -(-percent * n // 100)
-    rank = np.zeros(n, dtype=np.int64)
-    if frequent.shape[1]:
-        at = np.minimum(np.searchsorted(frequent[0], shingles), frequent.shape[1] - 1)
-        rank = np.where(frequent[0][at] == shingles, frequent[1][at].astype(np.int64) + 1, 0)
-    return shingles[np.lexsort((shingles, rank))[: n - need + SHARED]]
+    ``frequent`` holds sorted hashes in its first row and frequencies in its second."""
+    if not frequent.shape[1] or not len(shingles):
+        return np.zeros(len(shingles), dtype=np.int64)
+    at = np.minimum(np.searchsorted(frequent[0], shingles), frequent.shape[1] - 1)
+    return np.where(frequent[0][at] == shingles, frequent[1][at].astype(np.int64), 0)
+
+
+def first_shingles(shingles: np.ndarray, ranks: np.ndarray, percent: int) -> np.ndarray:
+    """The part of a set that enters the matrix, rare shingles first."""
+    need = -(-percent * len(shingles) // 100)
+    return shingles[np.lexsort((shingles, ranks))[: len(shingles) - need + SHARED]]
+
+
+def group_shingle(shingles: np.ndarray, ranks: np.ndarray) -> int:
+    """The smallest frequent shingle, or else the smallest.
+
+    Many edited copies of one text nearly all agree on it, since their edits are
+    rare shingles."""
+    return int(_signed(shingles[ranks > 0][:1] if ranks.any() else shingles[:1])[0])
 
 
 def link_within(sets: list[np.ndarray], percent: int) -> np.ndarray:
@@ -200,14 +210,15 @@ def _links(rows: DataFrame, classes: DataFrame, stored: Callable, width: int, pe
         for batch in batches:
             sets = [s for s in map(shingles, batch["text"]) if len(s)]
             if sets:
-                parts = [first_shingles(s, frequent.value, percent) for s in sets]
+                ranks = [frequency_ranks(s, frequent.value) for s in sets]
+                parts = [first_shingles(s, r, percent) for s, r in zip(sets, ranks)]
                 lengths = [len(p) for p in parts]
                 yield pd.DataFrame(
                     {
                         "shingle": _signed(np.concatenate(parts)),
                         "class": np.repeat([_set_key(s) for s in sets], lengths),
                         "n": np.repeat([len(s) for s in sets], lengths),
-                        "low": np.repeat(_signed(np.array([s[0] for s in sets], dtype=np.uint64)), lengths),
+                        "low": np.repeat([group_shingle(s, r) for s, r in zip(sets, ranks)], lengths),
                     }
                 ).drop_duplicates(["shingle", "class"])
 
@@ -217,7 +228,7 @@ def _links(rows: DataFrame, classes: DataFrame, stored: Callable, width: int, pe
     )
     first = stored(first.join(shared, "shingle", "left_semi").distinct(), "shared_shingles")
 
-    # Classes with the same smallest hash are likely similar; large groups are cut.
+    # Classes that agree on this shingle are likely similar; large groups are cut.
     members = first.select("class", "n", "low").distinct()
     cuts = members.groupBy("low").agg(F.ceil(F.count("*") / GROUP).alias("cuts"))
     members = stored(
