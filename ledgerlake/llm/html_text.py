@@ -29,9 +29,10 @@ INLINE = frozenset(
 SURROUNDINGS = frozenset(
     "ad ads advert advertisement advertising banner breadcrumb breadcrumbs comment comments consent cookie cookies disqus footer header masthead menu nav navbar navigation newsletter notice pagination popup promo promoted related respond share sharing sidebar social sponsor sponsored subscribe widget".split()
 )
-# A new paragraph or list item ends an open one.
-ENDS = {"p": ("p",), "li": ("li", "p"), "dt": ("dt", "dd", "p"), "dd": ("dt", "dd", "p"), "tr": ("tr", "td", "th"), "td": ("td", "th"), "th": ("td", "th")}
+# What a new list item, cell or row ends; any other block ends an open paragraph.
+ENDS = {"li": ("li", "p"), "dt": ("dt", "dd", "p"), "dd": ("dt", "dd", "p"), "tr": ("tr", "td", "th"), "td": ("td", "th"), "th": ("td", "th")}
 REGIONS = frozenset("article main".split())
+_CUT_OFF = re.compile(r"<[A-Za-z/!?][^<>]*\Z")  # a tag that the end of the page cuts off
 _NAME = re.compile(r"[a-z]+")
 _KERNEL = np.exp(-0.5 * np.arange(-2, 3) ** 2)
 
@@ -64,13 +65,12 @@ class _Blocks(HTMLParser):
             self._end_block()
         if tag in VOID:
             return
-        for name in ENDS.get(tag, ()):
-            if self._open and any(item[0] == name for item in self._open[-3:]):
-                self._close(name)
+        if tag not in INLINE:
+            self._close_implied(ENDS.get(tag, ("p",)))
         skipped, region = self._state()
         names = {word for key, value in attrs if key in ("class", "id", "role") and value for word in _NAME.findall(value.lower())}
         skipped = skipped or tag in SKIPPED or tag not in ("html", "body") and not names.isdisjoint(SURROUNDINGS)
-        if tag not in INLINE and tag not in ENDS and not any(item[0] in REGIONS for item in self._open):
+        if tag not in INLINE and tag not in ENDS and tag != "p" and not any(item[0] in REGIONS for item in self._open):
             self._regions += 1
             region = self._regions
         self._open.append((tag, skipped, region))
@@ -90,6 +90,14 @@ class _Blocks(HTMLParser):
                 del self._open[at:]
                 return
 
+    def _close_implied(self, names: tuple[str, ...]) -> None:
+        at = end = len(self._open)
+        while at and (self._open[at - 1][0] in names or self._open[at - 1][0] in INLINE):
+            at -= 1
+            if self._open[at][0] in names:
+                end = at
+        del self._open[end:]
+
     def handle_data(self, data: str) -> None:
         if not self._state()[0]:
             self._text.append(data)
@@ -103,7 +111,7 @@ class _Blocks(HTMLParser):
 def extract(html: str | None) -> str:
     """Main text of one page, one line per block; empty for null or no text."""
     parser = _Blocks()
-    parser.feed(html or "")
+    parser.feed(_CUT_OFF.sub("", html or ""))
     blocks = parser.finish()
     if not blocks:
         return ""
