@@ -144,7 +144,8 @@ class BpeCodec:
                 ids = pa.array(np.frombuffer(b"".join(parts), dtype=np.int32))
                 yield pa.ListArray.from_arrays(pa.array(ends, type=pa.int32()), ids)
 
-        return encode(text)
+        # Marked so that Spark encodes once, also where the ids are used several times.
+        return encode.asNondeterministic()(text)
 
     def decode(self, ids: str | Column) -> Column:
         """The tokens of each id sequence joined by spaces, which is how a
