@@ -81,18 +81,18 @@ def frequency_ranks(shingles: np.ndarray, frequent: np.ndarray) -> np.ndarray:
     return np.where(frequent[0][at] == shingles, frequent[1][at].astype(np.int64), 0)
 
 
-def first_shingles(shingles: np.ndarray, ranks: np.ndarray, percent: int) -> np.ndarray:
-    """The part of a set that enters the matrix, rare shingles first."""
-    need = -(-percent * len(shingles) // 100)
-    return shingles[np.lexsort((shingles, ranks))[: len(shingles) - need + SHARED]]
-
+def first_shingles(shingles: np.ndarray, ranks: np.ndarray, percent: int) -> tuple[np.ndarray, int]:
+    """The part of a set that enters the matrix, rare shingles first, and the
+    shingle that names its group.
 
-def group_shingle(shingles: np.ndarray, ranks: np.ndarray) -> int:
-    """The smallest frequent shingle, or else the smallest.
-
-    Many edited copies of one text nearly all agree on it, since their edits are
-    rare shingles."""
-    return int(_signed(shingles[ranks > 0][:1] if ranks.any() else shingles[:1])[0])
+    That is the smallest frequent one of the part, or else the smallest of the
+    set.  Edited copies of one text nearly all agree on it, since their edits are
+    rare shingles, while documents that only share a passage do not."""
+    need = -(-percent * len(shingles) // 100)
+    first = np.lexsort((shingles, ranks))[: len(shingles) - need + SHARED]
+    frequent = shingles[first][ranks[first] > 0]
+    name = frequent.min() if len(frequent) else shingles[0]
+    return shingles[first], int(name.view(np.int64))
 
 
 def link_within(sets: list[np.ndarray], percent: int) -> np.ndarray:
@@ -210,15 +210,14 @@ def _links(rows: DataFrame, classes: DataFrame, stored: Callable, width: int, pe
         for batch in batches:
             sets = [s for s in map(shingles, batch["text"]) if len(s)]
             if sets:
-                ranks = [frequency_ranks(s, frequent.value) for s in sets]
-                parts = [first_shingles(s, r, percent) for s, r in zip(sets, ranks)]
+                parts, names = zip(*(first_shingles(s, frequency_ranks(s, frequent.value), percent) for s in sets))
                 lengths = [len(p) for p in parts]
                 yield pd.DataFrame(
                     {
                         "shingle": _signed(np.concatenate(parts)),
                         "class": np.repeat([_set_key(s) for s in sets], lengths),
                         "n": np.repeat([len(s) for s in sets], lengths),
-                        "low": np.repeat([group_shingle(s, r) for s, r in zip(sets, ranks)], lengths),
+                        "low": np.repeat(names, lengths),
                     }
                 ).drop_duplicates(["shingle", "class"])
 
