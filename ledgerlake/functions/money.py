@@ -14,7 +14,9 @@ decimal type without rounding:
 
 The results are exact for quantities with at most 15 decimals and 23 integer
 digits, factors with 2 decimals and at most 19 integer digits, and products
-below 10^20, which covers every figure that is reported as a bigint.
+below 10^20, which covers every figure that is reported as a bigint.  A figure
+beyond its type is NULL, so that one absurd row does not stop a job; totals then
+count it as unpriced.
 """
 
 from pyspark.sql import Column
@@ -28,7 +30,7 @@ _WHOLE_PRODUCT = "decimal(22,2)"
 
 def _parts(qty: Column) -> tuple[Column, Column]:
     fraction = (qty % F.lit(1)).cast(_FRACTION)
-    whole = (qty - fraction).cast(_WHOLE)
+    whole = (qty - fraction).try_cast(_WHOLE)
     return whole, fraction
 
 
@@ -42,23 +44,23 @@ def exact_product(qty: Column, factor: Column, minus: Column | None = None) -> C
     whole_part = whole * factor
     if minus is not None:
         whole_part = whole_part - minus
-    fraction_part = (fraction * factor).cast(_FRACTION_PRODUCT)
-    return whole_part.cast(_WHOLE_PRODUCT) + fraction_part
+    fraction_part = (fraction * factor).try_cast(_FRACTION_PRODUCT)
+    return whole_part.try_cast(_WHOLE_PRODUCT) + fraction_part
 
 
 def truncate_to_long(amount: Column) -> Column:
     """Drop the fraction toward zero (a decimal to bigint cast truncates)."""
-    return amount.cast("bigint")
+    return amount.try_cast("bigint")
 
 
 def round_to_long(amount: Column) -> Column:
     """Round half away from zero to a whole number."""
-    return F.round(amount, 0).cast("bigint")
+    return F.round(amount, 0).try_cast("bigint")
 
 
 def round_half_away(amount: Column, places: int, precision: int) -> Column:
     """Round half away from zero to ``places`` decimals as ``decimal(precision, places)``."""
-    return F.round(amount, places).cast(f"decimal({precision},{places})")
+    return F.round(amount, places).try_cast(f"decimal({precision},{places})")
 
 
 def to_money(amount: Column) -> Column:

@@ -61,8 +61,8 @@ def positions_by_portfolio(ledger: DataFrame, quotes: DataFrame) -> DataFrame:
 
 def _totals(grouped) -> DataFrame:
     return grouped.agg(
-        F.sum("value").cast("bigint").alias("total_value"),
-        F.sum("profit").cast("bigint").alias("total_profit"),
+        F.try_sum("value").cast("bigint").alias("total_value"),
+        F.try_sum("profit").cast("bigint").alias("total_profit"),
         F.count(F.lit(1)).alias("n_assets"),
         F.count_if(F.col("value").isNull()).alias("n_unpriced"),
     )

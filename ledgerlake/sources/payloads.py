@@ -8,17 +8,18 @@ order) and ``observed_at``:
 * asset info - ``data`` maps an asset id to ``{logo, ...}``;
 * listing - ``data`` is an array in rank order.
 
-Bodies are parsed with ``from_json`` against a declared schema, so numbers go
-straight from the JSON text to exact decimals (exponent notation included,
-rounded half away from zero to 18 places).  A malformed body gives no rows;
-an entry of an unexpected shape only loses that entry: a body the typed parse
-rejects as a whole is read again entry by entry.  That second path sees each
-entry as re-serialized JSON, whose numbers have passed through a double, so it
-is used only for the bodies the typed parse cannot read.
+A body must be exactly one JSON object; anything else gives no rows.  Bodies are
+parsed with ``from_json`` against a declared schema, so numbers go straight from
+the JSON text to exact decimals (exponent notation included, rounded half away
+from zero to 18 places).  An entry of an unexpected shape only loses itself: a
+body that the typed parse cannot read in full is read again as variants, which
+keep decimals exact too.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -34,8 +35,8 @@ _INFO_ENTRY = "struct<logo: string>"
 _INFO_BODY = f"struct<data: map<string, {_INFO_ENTRY}>>"
 _CATALOG_ENTRY = "struct<id: bigint, name: string, symbol: string>"
 _CATALOG_BODY = f"struct<data: array<{_CATALOG_ENTRY}>>"
-_LOOSE_OBJECT_BODY = "struct<data: map<string, string>>"
 _LOOSE_ARRAY_BODY = "struct<data: array<string>>"
+_ENTRY_MAP = "map<string, variant>"
 
 
 def spread(payloads: DataFrame) -> DataFrame:
@@ -51,15 +52,51 @@ def spread(payloads: DataFrame) -> DataFrame:
     return payloads.repartition(cores)
 
 
-def _with_entries(payloads: DataFrame, typed_body: str, entry_schema: str) -> DataFrame:
-    """Add ``_data``: ``data`` as a map of typed entries.  When the typed
-    parse rejects a body, its entries are parsed one by one so one odd entry
-    loses only itself.  The typed parse runs once per body."""
-    with_typed = spread(payloads).withColumn("_typed", F.from_json(F.col("body"), typed_body).getField("data"))
-    loose = F.from_json(F.col("body"), _LOOSE_OBJECT_BODY).getField("data")
-    reparsed = F.transform_values(loose, lambda _k, v: F.from_json(v, entry_schema))
-    typed = F.col("_typed")
-    return with_typed.withColumn("_data", F.when(typed.isNotNull(), typed).otherwise(reparsed)).drop("_typed")
+def _parse_single(body: Column, schema: str) -> Column:
+    """The body in an array of one element.  Text that is not JSON gives NULL, and
+    empty text or several values give another number of elements."""
+    return F.from_json(F.concat(F.lit("["), body, F.lit("]")), f"array<{schema}>", {"allowSingleQuotes": "false"})
+
+
+def _quote_from_variant(entry: Column) -> Column:
+    amount = lambda quote, name: F.try_variant_get(quote, F.lit(f"$.{name}"), "decimal(38,18)").alias(name)
+    quotes = F.try_variant_get(entry, F.lit("$.quote"), _ENTRY_MAP)
+    return F.struct(
+        F.try_variant_get(entry, F.lit("$.symbol"), "string").alias("symbol"),
+        F.try_variant_get(entry, F.lit("$.name"), "string").alias("name"),
+        F.transform_values(
+            quotes,
+            lambda _k, quote: F.struct(
+                amount(quote, "price"), amount(quote, "percent_change_24h"), amount(quote, "percent_change_7d")
+            ),
+        ).alias("quote"),
+    )
+
+
+def _logo_from_variant(entry: Column) -> Column:
+    return F.struct(F.try_variant_get(entry, F.lit("$.logo"), "string").alias("logo"))
+
+
+def _with_entries(
+    payloads: DataFrame, typed_body: str, from_variant: Callable[[Column], Column], required: str | None = None
+) -> DataFrame:
+    """Add ``_valid``, whether the body is one JSON value, and ``_data``, its
+    ``data`` as a map of typed entries.  The typed parse runs once per body.
+    Bodies it rejects, or where an entry lacks the ``required`` field, are read
+    again from variants."""
+    parsed = spread(payloads).withColumn("_parsed", _parse_single(F.col("body"), typed_body))
+    typed = F.get("_parsed", F.lit(0)).getField("data")
+    complete = typed.isNotNull()
+    if required:
+        complete = complete & ~F.exists(F.map_values(typed), lambda entry: entry[required].isNull())
+    entries = F.try_variant_get(F.try_parse_json("body"), F.lit("$.data"), _ENTRY_MAP)
+    reparsed = F.transform_values(entries, lambda _k, entry: from_variant(entry))
+    valid = F.coalesce(F.size("_parsed") == 1, F.lit(False))
+    return (
+        parsed.withColumn("_valid", valid)
+        .withColumn("_data", F.when(valid & complete, typed).when(valid, reparsed))
+        .drop("_parsed")
+    )
 
 
 def _explode_entries(parsed: DataFrame) -> DataFrame:
@@ -72,11 +109,11 @@ def _explode_entries(parsed: DataFrame) -> DataFrame:
 
 
 def _asset_key(key: Column) -> Column:
-    return F.when(key.rlike("^[0-9]{1,18}\\z"), key.cast("bigint"))
+    return F.when(key.rlike("^[0-9]+\\z"), key.try_cast("bigint"))
 
 
 def _quote_entries(payloads: DataFrame, currency: str) -> DataFrame:
-    entries = _explode_entries(_with_entries(payloads, _QUOTE_BODY, _QUOTE_ENTRY))
+    entries = _explode_entries(_with_entries(payloads, _QUOTE_BODY, _quote_from_variant, required="quote"))
     quote = F.col("entry.quote")
     return entries.where(F.coalesce(F.map_contains_key(quote, F.lit(currency)), F.lit(False))).select(
         "seq",
@@ -126,11 +163,10 @@ def quarantine_quote_payloads(payloads: DataFrame, currency: str = EURO) -> Data
     usable = F.filter(
         F.map_entries(data),
         lambda e: F.coalesce(F.map_contains_key(e["value"]["quote"], F.lit(currency)), F.lit(False))
-        & e["key"].rlike("^[0-9]{1,18}\\z"),
+        & _asset_key(e["key"]).isNotNull(),
     )
-    valid_json = F.try_parse_json(body).isNotNull()
     reason = (
-        F.when(~valid_json, F.lit("body is not valid JSON"))
+        F.when(~F.col("_valid"), F.lit("body is not valid JSON"))
         .when(
             parsed_any.getField("data").isNull(),
             F.concat(
@@ -142,10 +178,11 @@ def quarantine_quote_payloads(payloads: DataFrame, currency: str = EURO) -> Data
         .otherwise(F.lit(f"no entry quoted in currency {currency}"))
     )
     # The reason is worked out only for the few rows set aside, after the filter.
-    flagged = _with_entries(payloads, _QUOTE_BODY, _QUOTE_ENTRY).select(
+    flagged = _with_entries(payloads, _QUOTE_BODY, _quote_from_variant, required="quote").select(
         "seq",
         "observed_at",
         "body",
+        "_valid",
         "_data",
         F.coalesce(F.size(usable), F.lit(-1)).alias("_usable"),
     )
@@ -161,7 +198,7 @@ def parse_asset_info(payloads: DataFrame) -> DataFrame:
 
 def logo_rows(payloads: DataFrame) -> DataFrame:
     """The row-level part of ``parse_asset_info`` (copies give copies)."""
-    entries = _explode_entries(_with_entries(payloads, _INFO_BODY, _INFO_ENTRY))
+    entries = _explode_entries(_with_entries(payloads, _INFO_BODY, _logo_from_variant))
     return (
         entries.select(
             "seq",
@@ -177,15 +214,13 @@ def parse_catalog(payloads: DataFrame) -> DataFrame:
     """Ranked catalog rows from listing responses; rank is the 1-based
     position in the list.  Bodies that are not JSON or whose data is not an
     array give no rows."""
-    body = F.col("body")
-    typed = F.from_json(body, _CATALOG_BODY).getField("data")
-    loose = F.transform(
-        F.from_json(body, _LOOSE_ARRAY_BODY).getField("data"), lambda v: F.from_json(v, _CATALOG_ENTRY)
-    )
-    data = F.when(typed.isNotNull(), typed).otherwise(loose)
+    parsed = spread(payloads).withColumn("_parsed", _parse_single(F.col("body"), _CATALOG_BODY))
+    typed = F.get("_parsed", F.lit(0)).getField("data")
+    strings = F.get(_parse_single(F.col("body"), _LOOSE_ARRAY_BODY), F.lit(0)).getField("data")
+    loose = F.transform(strings, lambda v: F.from_json(v, _CATALOG_ENTRY))
+    data = F.when(F.size("_parsed") == 1, F.coalesce(typed, loose))
     rows = (
-        spread(payloads)
-        .select("seq", "observed_at", F.posexplode_outer(data).alias("pos", "entry"))
+        parsed.select("seq", "observed_at", F.posexplode_outer(data).alias("pos", "entry"))
         .where(F.col("pos").isNotNull())
     )
     return rows.select(
