@@ -4,7 +4,7 @@ from every executor, so no group is gathered in one place."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlake.operators.valuation import portfolio_totals_by_portfolio
@@ -53,14 +53,12 @@ def approx_top_assets_by_purchases(ledger: DataFrame, support: float = 0.0075) -
     """Assets bought in at least ``support`` of all purchases, with counts.
 
     Counts per asset are exact (a partially aggregated count, one row per
-    asset after the shuffle); the share is taken against the total over those
-    rows, so nothing but the per-asset counts is ever combined.  A support
-    between 0.5% and 1% returns every asset with at least 1% of purchases and
-    none below 0.5%.
+    asset after the shuffle) and are compared with the ledger's number of rows,
+    a one-row aggregate.  A support between 0.5% and 1% returns every asset with
+    at least 1% of purchases and none below 0.5%.
     """
     counts = ledger.groupBy("asset_id").agg(F.count(F.lit(1)).alias("_n"))
-    everything = Window.partitionBy()
-    shares = counts.select("asset_id", "_n", F.sum("_n").over(everything).alias("_total"))
+    shares = counts.crossJoin(F.broadcast(ledger.agg(F.count(F.lit(1)).alias("_total"))))
     return shares.where(F.col("_n") >= F.col("_total") * F.lit(support)).select(
         "asset_id", F.col("_n").cast("double").alias("purchases")
     )

@@ -257,6 +257,10 @@ def history_series_in(spark: SparkSession, root: str) -> DataFrame:
     return history.history_series(TableFolder(spark, root).history)
 
 
+def history_report_in(spark: SparkSession, root: str) -> DataFrame:
+    return history.history_report(TableFolder(spark, root).history)
+
+
 def history_bands_in(spark: SparkSession, root: str) -> DataFrame:
     return history.history_bands(TableFolder(spark, root).history)
 

@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 
 from ledgerlake import schemas
 from ledgerlake.functions.numbers import parse_number
-from ledgerlake.operators import ledger, quotes, valuation
+from ledgerlake.operators import history, ledger, quotes, valuation
 from ledgerlake.sources.payloads import parse_asset_info, parse_catalog, parse_quotes, quarantine_quote_payloads
+from ledgerlake.streaming.tables import VersionedTable
 
 NOW = dt.datetime(2024, 5, 1, 12)
 ONE = '"%s": {"symbol": "A", "name": "n", "quote": {"2790": %s}}'
@@ -73,3 +74,29 @@ def test_an_absurd_price_is_stored_as_unknown(spark):
     body = '{"data": {%s, %s}}' % (ONE % (1, '{"price": 5e18}'), ONE % (2, '{"price": 3}'))
     stored = quotes.conform_quotes(parse_quotes(_payloads(spark, body)))
     assert {row.asset_id: row.price for row in stored.collect()} == {1: None, 2: 3}
+
+
+def test_a_replayed_batch_leaves_its_files_alone(spark, tmp_path):
+    table = VersionedTable(spark, str(tmp_path), schemas.HISTORY)
+    day = dt.date(2024, 1, 1)
+    table.commit(spark.createDataFrame([(1, day, Decimal(5), Decimal(1))], schemas.HISTORY), 0)
+    table.commit(spark.createDataFrame([(2, day, Decimal(6), Decimal(2))], schemas.HISTORY), 0)
+    assert [row.portfolio_id for row in table.current().collect()] == [1]
+
+
+def test_a_retried_import_adds_nothing_twice(spark):
+    stored = spark.createDataFrame([(1, 1, 11, Decimal(1), Decimal(1), NOW)], schemas.LEDGER)
+    rows = [(1, 9, 9, Decimal(9), Decimal(9), NOW), (5, 1, 11, Decimal(1), Decimal(1), NOW), (5, 1, 11, Decimal(1), Decimal(1), NOW)]
+    brought = spark.createDataFrame(rows, schemas.LEDGER)
+    once = ledger.import_transactions(stored, brought)
+    twice = ledger.import_transactions(once, brought)
+    assert sorted((row.txn_id, row.portfolio_id) for row in twice.collect()) == [(1, 1), (5, 1)]
+
+
+def test_history_as_display_text(spark):
+    rows = [(1, dt.date(2022, 7, 2), Decimal(1234567), Decimal(-1500)), (1, dt.date(2022, 7, 1), Decimal(10), Decimal(3)), (1, dt.date(2022, 7, 3), None, None)]
+    shown = history.history_report(spark.createDataFrame(rows, schemas.HISTORY)).collect()
+    assert [tuple(row) for row in shown] == [
+        (1, "01-Jul-22", "10", "3", "gain"),
+        (1, "02-Jul-22", "1,234,567", "-1,500", "loss"),
+    ]
