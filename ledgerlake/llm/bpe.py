@@ -18,9 +18,11 @@ import tempfile
 import unicodedata
 import uuid
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark import SparkFiles
 from pyspark.sql import Column, DataFrame
@@ -29,6 +31,12 @@ from pyspark.sql import functions as F
 from ledgerlake.llm.lexicon import Lexicon, write_lexicon
 
 _MEMO = 400_000  # words a process remembers
+_PORTION = 4_000_000  # characters that are encoded together
+_SHORT = 48  # bytes of a piece that is merged side by side with others
+_ROWS = 50_000  # pieces merged side by side
+_BITS = 24  # of a symbol's number
+_SYMBOL = (1 << _BITS) - 1
+_NO_MERGE = 1 << 60
 # White space by Unicode; Python's own splitting also takes the separators 1C to 1F.
 _SPACE = regex.compile(r"[\t-\r \x85\p{Z}]+")
 _PYTHON_ONLY = re.compile("[\x1c-\x1f]")
@@ -49,59 +57,141 @@ class Vocabulary:
         with open(path, encoding="utf-8") as file:
             stored = json.load(file)
         model = stored["model"]
-        self._ids: dict[str, int] = model["vocab"]
-        self._end: str = model["end_of_word_suffix"]
-        self._ranks = {tuple(pair): rank for rank, pair in enumerate(model["merges"])}
-        self._letters = byte_letters()
-        self._pieces = regex.compile(stored["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"])
+        ids: dict[str, int] = model["vocab"]
         self.special: dict[str, int] = {token["content"]: token["id"] for token in stored["added_tokens"]}
-        self._special = re.compile("(" + "|".join(map(re.escape, self.special)) + ")") if self.special else None
-        names = {number: token for token, number in {**self._ids, **self.special}.items()}
+        names = {number: token for token, number in {**ids, **self.special}.items()}
         self.names = [names.get(number, "") for number in range(max(names) + 1)]
+        # Symbols are token ids; symbols that are no tokens get the numbers above.
+        symbols, end = dict(ids), model["end_of_word_suffix"]
+
+        def symbol(name: str) -> int:
+            return symbols.setdefault(name, len(self.names) + len(symbols))
+
+        letters = byte_letters()
+        self._inner = np.array([symbol(letter) for letter in letters])
+        self._last = np.array([symbol(letter + end) for letter in letters])
+        # Pairs of symbols, packed into one number and sorted, with rank and merged symbol.
+        merges = sorted(
+            (symbol(left) << _BITS | symbol(right), rank << _BITS | symbol(left + right))
+            for rank, (left, right) in enumerate(model["merges"])
+        )
+        self._pairs, self._merges = np.array([*merges, (_NO_MERGE, _NO_MERGE)]).T.copy()
+        self._pieces = regex.compile(stored["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"])
+        self._special = re.compile("(" + "|".join(map(re.escape, self.special)) + ")") if self.special else None
 
-    def encode(self, word: str) -> list[int]:
-        """Ids of a text without white space, by the merge rules alone."""
-        ids: list[int] = []
-        for part in self._special.split(word) if self._special else [word]:
-            if part in self.special:
-                ids.append(self.special[part])
-            else:
-                # Letter by letter, as the final form of sigma depends on its neighbours.
-                lower = unicodedata.normalize("NFC", part).replace("Σ", "σ").lower()
-                for piece in self._pieces.findall(lower):
-                    ids += self._merge(piece)
-        return ids
-
-    def _merge(self, piece: str) -> list[int]:
-        tokens = [self._letters[byte] for byte in piece.encode("utf-8", "replace")]
-        tokens[-1] += self._end
-        ranks = [self._ranks.get(pair, 1 << 60) for pair in zip(tokens, tokens[1:])]
-        while ranks and (best := min(ranks)) < 1 << 60:
-            at = ranks.index(best)
-            tokens[at : at + 2] = [tokens[at] + tokens[at + 1]]
-            del ranks[at]
-            if at:
-                ranks[at - 1] = self._ranks.get((tokens[at - 1], tokens[at]), 1 << 60)
-            if at < len(ranks):
-                ranks[at] = self._ranks.get((tokens[at], tokens[at + 1]), 1 << 60)
-        return [self._ids[token] for token in tokens if token in self._ids]
-
-
-class _Words(dict):
-    """Packed ids by word: remembered, from the lexicon, or merged."""
+    def encode(self, words: list[str]) -> list[bytes]:
+        """Ids of texts without white space as packed 32-bit numbers, by the merge
+        rules alone.  The words are merged side by side, one merge of each at a time."""
+        parts = [self._special.split(word) if self._special else [word] for word in words]
+        pieces = [[self._split(part) for part in of_word] for of_word in parts]
+        ids: dict[str | int, bytes] = {number: np.uint32(number).tobytes() for number in self.special.values()}
+        different = [piece for piece in dict.fromkeys(chain.from_iterable(chain.from_iterable(pieces))) if piece not in ids]
+        contents = [piece.encode("utf-8", "replace") for piece in different]
+        for kind, merge in ((True, self._merge_short), (False, self._merge_long)):
+            chosen = [at for at, content in enumerate(contents) if (len(content) <= _SHORT) == kind]
+            ids.update(zip((different[at] for at in chosen), merge([contents[at] for at in chosen])))
+        return [b"".join(map(ids.__getitem__, chain.from_iterable(of_word))) for of_word in pieces]
+
+    def _split(self, part: str) -> list[str] | list[int]:
+        """The pieces of a part that merge on their own, or the id of a special token."""
+        if part in self.special:
+            return [self.special[part]]
+        # Letter by letter, as the final form of sigma depends on its neighbours.
+        return self._pieces.findall(unicodedata.normalize("NFC", part).replace("Σ", "σ").lower())
+
+    def _find(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """Rank and result of merging neighbours; padding (-1) never merges."""
+        pairs = np.where((left < 0) | (right < 0), -1, left << _BITS | right)
+        at = np.searchsorted(self._pairs, pairs)
+        return np.where(self._pairs[at] == pairs, self._merges[at], _NO_MERGE)
+
+    def _packed(self, symbols: np.ndarray) -> bytes:
+        return symbols[(symbols >= 0) & (symbols < len(self.names))].astype(np.uint32).tobytes()
+
+    def _merge_short(self, pieces: list[bytes]) -> list[bytes]:
+        """Merge pieces as rows of a matrix, padded with -1."""
+        found: list[bytes] = []
+        for start in range(0, len(pieces), _ROWS):
+            some = pieces[start : start + _ROWS]
+            lengths = np.array([len(piece) for piece in some])
+            symbols = np.full((len(some), lengths.max() + 1), -1)
+            filled = np.arange(symbols.shape[1]) < lengths[:, None]
+            content = np.frombuffer(b"".join(some), dtype=np.uint8)
+            symbols[filled] = self._inner[content]
+            symbols[np.arange(len(some)), lengths - 1] = self._last[content[lengths.cumsum() - 1]]
+            done = np.full_like(symbols, -1)
+            rows, merges = np.arange(len(some)), self._find(symbols[:, :-1], symbols[:, 1:])
+            while len(rows):
+                at = merges.argmin(axis=1)
+                best = merges[np.arange(len(rows)), at]
+                ready = best == _NO_MERGE
+                done[rows[ready], : symbols.shape[1]] = symbols[ready]
+                rows, symbols, merges, at, best = (x[~ready] for x in (rows, symbols, merges, at, best))
+                # Every row loses one symbol, so the matrix stays a rectangle.
+                line, column = np.arange(len(rows)), np.arange(symbols.shape[1])
+                symbols[line, at] = best & _SYMBOL
+                symbols = symbols[column != at[:, None] + 1].reshape(len(rows), len(column) - 1)
+                merges = merges[column[:-1] != at[:, None]].reshape(len(rows), len(column) - 2)
+                merges[line, at] = self._find(symbols[line, at], symbols[line, at + 1])
+                line, at = line[at > 0], at[at > 0]
+                merges[line, at - 1] = self._find(symbols[line, at - 1], symbols[line, at])
+            valid = (done >= 0) & (done < len(self.names))
+            ends = [0, *(valid.sum(axis=1).cumsum() * 4).tolist()]
+            packed = self._packed(done)
+            found += [packed[a:b] for a, b in zip(ends, ends[1:])]
+        return found
+
+    def _merge_long(self, pieces: list[bytes]) -> list[bytes]:
+        """Merge one piece after the other, all places of a pair at once."""
+        found = []
+        for piece in pieces:
+            content = np.frombuffer(piece, dtype=np.uint8)
+            symbols = np.append(self._inner[content[:-1]], self._last[content[-1]])
+            while len(symbols) > 1 and (best := (merges := self._find(symbols[:-1], symbols[1:])).min()) < _NO_MERGE:
+                places = np.flatnonzero(merges == best)
+                # Of places in a row, as in "aaaa", every second one merges.
+                run = np.maximum.accumulate(np.where(np.diff(places, prepend=-2) > 1, places, 0))
+                places = places[(places - run) % 2 == 0]
+                symbols[places] = best & _SYMBOL
+                symbols = np.delete(symbols, places + 1)
+            found.append(self._packed(symbols))
+        return found
+
+
+class _Encoder:
+    """Encodes texts with a vocabulary, a lexicon and the words seen before."""
 
     def __init__(self, vocabulary: Vocabulary, lexicon: Lexicon) -> None:
-        super().__init__()
         self._vocabulary, self._lexicon = vocabulary, lexicon
+        self._known: dict[str, bytes] = {}
+
+    def encode(self, texts: list[str]) -> list[bytes]:
+        """Packed ids of each text."""
+        split = [_SPACE.split(text) if _PYTHON_ONLY.search(text) else text.split() for text in texts]
+        if len(self._known) > _MEMO:
+            self._known.clear()
+        unseen = []
+        for word in set(chain.from_iterable(split)).difference(self._known):
+            ids = self._lexicon.get(word.encode("utf-8", "replace"))
+            if ids is None:
+                unseen.append(word)
+            else:
+                self._known[word] = ids
+        self._known.update(zip(unseen, self._vocabulary.encode(unseen)))
+        return [b"".join(map(self._known.__getitem__, words)) for words in split]
+
 
-    def __missing__(self, word: str) -> bytes:
-        ids = self._lexicon.get(word.encode("utf-8", "replace"))
-        if ids is None:
-            ids = np.array(self._vocabulary.encode(word), dtype=np.uint32).tobytes()
-        if len(self) >= _MEMO:
-            self.clear()
-        self[word] = ids
-        return ids
+def _portions(batch: pa.Array) -> Iterator[list[str]]:
+    """The texts of a batch in lists of a few million characters."""
+    held, size = [], 0
+    for value in batch:
+        held.append(value.as_py() or "")
+        size += len(held[-1])
+        if size > _PORTION:
+            yield held
+            held, size = [], 0
+    if held:
+        yield held
 
 
 class BpeCodec:
@@ -115,7 +205,11 @@ class BpeCodec:
         counts = docs.select(words).filter("word != ''").groupBy("word").count()
         frequent = counts.orderBy(F.desc("count"), "word").limit(lexicon_words).collect()
         vocabulary = Vocabulary(vocabulary_path)
-        entries = {row.word.encode(): tuple(vocabulary.encode(row.word)) for row in frequent if not _SPACE.search(row.word)}
+        known = [row.word for row in frequent if not _SPACE.search(row.word)]
+        entries = {
+            word.encode(): tuple(np.frombuffer(ids, dtype=np.uint32).tolist())
+            for word, ids in zip(known, vocabulary.encode(known))
+        }
         self._names = context.broadcast(vocabulary.names)
         self._lexicon = f"lexicon-{uuid.uuid4().hex}"
         self._vocabulary = f"vocabulary-{uuid.uuid4().hex}"
@@ -133,14 +227,10 @@ class BpeCodec:
 
         @F.arrow_udf("array<int>")
         def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            words = _Words(Vocabulary(SparkFiles.get(vocabulary)), Lexicon(SparkFiles.get(lexicon)))
+            encoder = _Encoder(Vocabulary(SparkFiles.get(vocabulary)), Lexicon(SparkFiles.get(lexicon)))
             for batch in batches:
-                ends, parts = [0], []
-                for value in batch:
-                    content = value.as_py() or ""
-                    split = _SPACE.split(content) if _PYTHON_ONLY.search(content) else content.split()
-                    parts.append(b"".join(map(words.__getitem__, split)))
-                    ends.append(ends[-1] + len(parts[-1]) // 4)
+                parts = [ids for texts in _portions(batch) for ids in encoder.encode(texts)]
+                ends = np.cumsum([0, *(len(part) // 4 for part in parts)])
                 ids = pa.array(np.frombuffer(b"".join(parts), dtype=np.int32))
                 yield pa.ListArray.from_arrays(pa.array(ends, type=pa.int32()), ids)
 
@@ -154,9 +244,8 @@ class BpeCodec:
 
         @F.arrow_udf("string")
         def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            name = names.value.__getitem__
+            tokens = pa.array(names.value, pa.large_string())
             for batch in batches:
-                numbers, offsets = batch.values.to_numpy(), batch.offsets.to_numpy()
-                yield pa.array([" ".join(map(name, numbers[a:b].tolist())) for a, b in zip(offsets, offsets[1:])], pa.string())
+                yield pc.binary_join(pa.ListArray.from_arrays(batch.offsets, tokens.take(batch.values)), " ").cast(pa.string())
 
         return decode(F.coalesce(ids, F.array().cast("array<int>")))
