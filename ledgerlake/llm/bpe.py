@@ -244,8 +244,9 @@ class BpeCodec:
 
         @F.arrow_udf("string")
         def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            tokens = pa.array(names.value, pa.large_string())
+            tokens, space = pa.array(names.value, pa.large_string()), pa.scalar(" ", pa.large_string())
             for batch in batches:
-                yield pc.binary_join(pa.ListArray.from_arrays(batch.offsets, tokens.take(batch.values)), " ").cast(pa.string())
+                parts = pa.ListArray.from_arrays(batch.offsets, tokens.take(batch.values))
+                yield pc.binary_join(parts, space).cast(pa.string())
 
         return decode(F.coalesce(ids, F.array().cast("array<int>")))
