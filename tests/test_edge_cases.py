@@ -1,5 +1,6 @@
 """Rounding, truncation, staleness, trends and other rules at their edges."""
 
+import random
 from datetime import date, datetime, timedelta
 from decimal import Decimal
 
@@ -190,6 +191,23 @@ def test_wall_clock_differences_ignore_session_zone(spark):
         spark.conf.set("spark.sql.session.timeZone", before)
 
 
+def test_resubmissions_in_a_dense_group_with_shuffled_ids(spark):
+    """Compared with looking at every pair; times repeat and cross bucket edges."""
+    pick = random.Random(5)
+    start = datetime(2024, 6, 1, 11, 55)
+    times = {txn_id: start + timedelta(seconds=pick.randrange(0, 3600, 7)) for txn_id in range(1, 401)}
+    rows = [(txn_id, 1 + txn_id % 2, 5, 1, 10, at) for txn_id, at in times.items()]
+    unusable = [(900, 1, None, 1, 10, start), (901, 1, None, 1, 10, start), (902, 1, 5, None, 10, start)]
+    expected = {}
+    for txn_id, at in times.items():
+        fits = [c for c in range(txn_id - 2, 0, -2) if timedelta(0) <= at - times[c] <= timedelta(minutes=10)]
+        if fits:
+            expected[txn_id] = (fits[0], (at - times[fits[0]]).total_seconds())
+    found = ledger_ops.suspected_resubmissions(b.ledger(spark, rows + unusable)).collect()
+    assert len(found) == len(expected)
+    assert {r.txn_id: (r.original_txn_id, r.gap_seconds) for r in found} == expected
+
+
 def test_resubmissions_when_ids_do_not_follow_time(spark):
     at = datetime(2024, 7, 1, 10, 0)
     rows = [(1, 1, 1, 1, 1, at), (5, 1, 1, 1, 1, at + timedelta(minutes=8)), (3, 1, 1, 1, 1, at + timedelta(minutes=30)),
