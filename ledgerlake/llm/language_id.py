@@ -1,8 +1,9 @@
 """Language identification by compression.
 
 Every language gets a zstandard dictionary made of raw sample text.  A document
-is compressed once with each dictionary, and the language whose dictionary
-gives the smallest result wins.  A narrow margin marks the answer as unsure.
+is compressed with each dictionary, piece by piece, and the language whose
+dictionary gives the smallest sum wins.  A narrow margin marks the answer as
+unsure.
 """
 
 from __future__ import annotations
@@ -23,6 +24,10 @@ RESULT = "lang string, score double, reliable boolean"
 # come from matches with the dictionary alone.
 LEVEL = -3
 
+# A long text would push the dictionary out of zstandard's tables, and only its
+# beginning would count.  So each piece of this many bytes meets it afresh.
+PIECE = 8000
+
 
 def train_dictionaries(
     labelled: DataFrame,
@@ -72,11 +77,14 @@ def identify(text: str | Column, dictionaries: dict[str, bytes], min_margin: flo
     def by_length(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         coders = [DictionaryCoder(content, level=LEVEL) for content in contents]
 
+        def length(coder: DictionaryCoder, content: bytes) -> int:
+            return sum(coder.length(content[at : at + PIECE]) for at in range(0, len(content), PIECE))
+
         def judge(value: str | None) -> tuple[str, float, bool]:
             if not coders or not value or not any(map(str.isalpha, value)):
                 return UNDETERMINED, 0.0, False
             content = letters(value)
-            lengths = np.array([coder.length(content) for coder in coders], dtype=float)
+            lengths = np.array([length(coder, content) for coder in coders], dtype=float)
             best = int(lengths.argmin())
             behind = np.delete(lengths, best) - lengths[best]
             score = 1.0 / (1.0 + float(np.exp(-behind / 4.0).sum()))

@@ -110,6 +110,17 @@ def test_language_of_odd_texts(spark):
             assert (row.l.lang == "und") == (not model or not any(map(str.isalpha, row.text or "")))
 
 
+def test_language_of_long_texts(spark):
+    dice = random.Random(4)
+    words = {lang: ["".join(dice.choices(signs, k=dice.randint(2, 9))) for _ in range(3000)] for lang, signs in (("x", "abcdefghij"), ("y", "fghijklmno"))}
+    write = lambda lang, n: " ".join(dice.choices(words[lang], k=n))
+    samples = [(i, write(lang, 150), lang, "s", "") for i, lang in enumerate("xy" * 200)]
+    model = language_id.train_dictionaries(spark.createDataFrame(samples, DOCS))
+    texts = _documents(spark, [write("x", 700_000), write("y", 20_000) + " " + write("x", 200_000)])
+    found = texts.select(language_id.identify("text", model).alias("l")).collect()
+    assert [(row.l.lang, row.l.reliable) for row in found] == [("x", True)] * 2
+
+
 def test_toxicity_of_held_out_documents(spark, sf001):
     labels = spark.read.parquet(f"{sf001}/labels.parquet")
     held = queries.document_toxicity(spark, sf001).filter("held_out").join(labels, "doc_id")
