@@ -32,6 +32,10 @@ SURROUNDINGS = frozenset(
 # What a new list item, cell or row ends; any other block ends an open paragraph.
 ENDS = {"li": ("li", "p"), "dt": ("dt", "dd", "p"), "dd": ("dt", "dd", "p"), "tr": ("tr", "td", "th"), "td": ("td", "th"), "th": ("td", "th")}
 REGIONS = frozenset("article main".split())
+# Parts of a running text; they belong to the region of the element around them.
+FLOW = frozenset(
+    "address blockquote caption center dd details dl dt fieldset figcaption figure h1 h2 h3 h4 h5 h6 hgroup li ol p pre summary table tbody td tfoot th thead tr ul".split()
+)
 _CUT_OFF = re.compile(r"<[A-Za-z/!?][^<>]*\Z")  # a tag that the end of the page cuts off
 _NAME = re.compile(r"[a-z]+")
 _KERNEL = np.exp(-0.5 * np.arange(-2, 3) ** 2)
@@ -70,7 +74,7 @@ class _Blocks(HTMLParser):
         skipped, region = self._state()
         names = {word for key, value in attrs if key in ("class", "id", "role") and value for word in _NAME.findall(value.lower())}
         skipped = skipped or tag in SKIPPED or tag not in ("html", "body") and not names.isdisjoint(SURROUNDINGS)
-        if tag not in INLINE and tag not in ENDS and tag != "p" and not any(item[0] in REGIONS for item in self._open):
+        if tag not in INLINE and tag not in FLOW and not any(item[0] in REGIONS for item in self._open):
             self._regions += 1
             region = self._regions
         self._open.append((tag, skipped, region))

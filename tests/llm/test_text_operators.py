@@ -189,6 +189,17 @@ def test_main_text_leaves_out_surroundings():
     assert [html_text.extract(odd) for odd in (None, "", "<p", "<>", "plain  text")] == ["", "", "", "<>", "plain text"]
 
 
+def test_main_text_of_a_page_without_article_keeps_headings_and_lists():
+    long = "Sentence of a made-up page. " * 18
+    items = ["One", "Two", "Three", "Four", "Five", "Six"]
+    table = "<table><thead><tr><th>Key</th></tr></thead><tbody><tr><td>Value</td></tr></tbody></table>"
+    page = f"""<html><body><div><ul><li><a href="/">Home</a></li><li><a href="/a">About</a></li></ul></div>
+    <div><h1>Title</h1><p>{long}</p><p>{long}</p><p>{long}</p><ul>{"".join(f"<li>{item}</li>" for item in items)}</ul>
+    <blockquote>Quote</blockquote>{table}<p>{long}</p></div></body></html>"""
+    text = long.strip()
+    assert html_text.extract(page).split("\n") == ["Title", text, text, text, *items, "Quote", "Key", "Value", text]
+
+
 def test_every_participant_becomes_the_assistant(spark):
     rows = [(1, 0, "system", "Be kind"), (1, 2, "bo", "hello"), (1, 1, "ann", "hi <|end|>"), (1, 3, None, None), (None, 1, "x", "y")]
     turns = spark.createDataFrame(rows, "conv_id long, turn long, role string, text string")
