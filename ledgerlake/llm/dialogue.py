@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-TURNS = 256  # turn numbers in one example; bounds its size
+TURNS = 256  # turn numbers in one example
 
 
 def _clean(text: Column) -> Column:
@@ -19,7 +19,7 @@ def _clean(text: Column) -> Column:
 
 
 def perspectives(turns: DataFrame, turns_per_example: int = TURNS) -> DataFrame:
-    """One row per conversation part and participant.
+    """One row per conversation part and participant of the whole conversation.
 
     ``turns`` has ``conv_id``, ``turn``, ``role`` and ``text``.  Returns
     ``conv_id``, ``part``, ``speaker``, the rendered ``text`` and ``learn``, the
@@ -27,20 +27,38 @@ def perspectives(turns: DataFrame, turns_per_example: int = TURNS) -> DataFrame:
 
     Messages stand in order of ``turn``, ties by role and text, and repeated rows
     stay.  Long conversations are cut into parts by turn number.  Messages of the
-    role ``system`` are shown to everyone and have no perspective of their own.  A
-    null role speaks as ``unknown``, a null text is empty, turns without a number
-    form part -1, and a row without ``conv_id`` is a conversation of its own.
+    role ``system`` are shown to everyone and have no perspective of their own; each
+    later part begins with all different ones of the parts before it.  A null role
+    speaks as ``unknown``, a null text is empty, and a row without ``conv_id`` is a
+    conversation of its own.  Turns without a number form part -1, which begins with
+    the system messages of all other parts.
     """
     alone = F.when(F.col("conv_id").isNull(), F.xxhash64("turn", "role", "text"))
     rows = turns.select(
-        "conv_id",
+        F.struct("conv_id", alone.alias("alone")).alias("talk"),
         F.coalesce(F.floor(F.col("turn") / turns_per_example), F.lit(-1)).cast("long").alias("part"),
-        alone.alias("alone"),
         F.struct("turn", F.coalesce("role", F.lit("unknown")).alias("role"), _clean(F.col("text")).alias("text")).alias("message"),
     )
-    parts = rows.groupBy("conv_id", "part", "alone").agg(F.sort_array(F.collect_list("message")).alias("messages"))
-    speakers = F.array_distinct(F.filter(F.transform("messages", lambda m: m["role"]), lambda role: role != "system"))
-    seen = parts.select("conv_id", "part", "messages", F.explode(speakers).alias("speaker"))
+    parts = rows.groupBy("talk", "part").agg(F.sort_array(F.collect_list("message")).alias("messages"))
+
+    # Speakers and system messages are joined to the bare part numbers first, so
+    # that the texts of a long conversation never meet in one task.
+    is_system = F.col("role") == "system"
+    text_if_system = F.when(F.col("message.role") == "system", F.col("message.text"))
+    different = rows.groupBy("talk", F.col("message.role").alias("role"), text_if_system.alias("text")).agg(
+        F.min(F.struct("part", "message.turn")).alias("first")
+    )
+    known = different.groupBy("talk").agg(
+        F.collect_list(F.when(~is_system, F.col("role"))).alias("speakers"),
+        F.sort_array(F.collect_list(F.when(is_system, F.struct("first", F.struct("first.turn", "role", "text").alias("message"))))).alias("system"),
+    )
+    elsewhere = F.filter("system", lambda m: (m["first"]["part"] < F.col("part")) | (F.col("part") == -1) & (m["first"]["part"] > -1))
+    heads = rows.select("talk", "part").distinct().join(known, "talk").select(
+        "talk", "part", "speakers", F.transform(elsewhere, lambda m: m["message"]).alias("before")
+    )
+    seen = parts.join(heads, ["talk", "part"]).select(
+        "talk.conv_id", "part", F.concat("before", "messages").alias("messages"), F.explode("speakers").alias("speaker")
+    )
 
     def render(message: Column) -> Column:
         own = message["role"] == F.col("speaker")

@@ -210,6 +210,22 @@ def test_every_participant_becomes_the_assistant(spark):
     assert "<|user name=ann|>\nhi < |end|><|end|>\n" in bo.text and bo.text.startswith("<|system|>\nBe kind")
 
 
+def test_every_part_of_a_long_dialogue_has_all_participants(spark):
+    # Made-up turns: ann speaks once, and the third part holds a system message only.
+    rows = [(1, 0, "system", "Be kind"), (1, 1, "ann", "hi"), *((1, n, "bo", f"line {n}") for n in range(2, 500)), (1, 600, "system", "Be brief")]
+    rows += [(1, None, "bo", "some time"), (2, 0, "system", "Nobody came")]
+    found = dialogue.perspectives(spark.createDataFrame(rows, "conv_id long, turn long, role string, text string")).collect()
+    text = {(row.part, row.speaker): row.text for row in found}
+    assert len(found) == 8 and set(text) == set(product((-1, 0, 1, 2), ("ann", "bo")))
+    kind, brief = "<|system|>\nBe kind<|end|>\n", "<|system|>\nBe brief<|end|>\n"
+    assert text[1, "ann"] == kind + "".join(f"<|user name=bo|>\nline {n}<|end|>\n" for n in range(256, 500))
+    assert text[0, "bo"].startswith(kind + "<|user name=ann|>\nhi<|end|>\n<|assistant|>\nline 2<") and text[0, "bo"].count(kind) == 1
+    assert text[2, "ann"] == text[2, "bo"] == kind + brief
+    assert text[-1, "bo"] == kind + brief + "<|assistant|>\nsome time<|end|>\n"
+    learned = {(row.part, row.speaker): [row.text[place.start : place.end] for place in row.learn] for row in found}
+    assert learned[1, "ann"] == [] and learned[1, "bo"] == [f"line {n}<|end|>\n" for n in range(256, 500)]
+
+
 def test_urls_are_judged_by_rule_then_reputation(spark):
     seen = [("http://Bad.test.com/a", False)] * 60 + [("http://good.other.com/b", True)] * 60 + [(None, True), ("http://x.com", None)]
     outcomes = spark.createDataFrame(seen, "url string, good boolean")
