@@ -5,7 +5,7 @@ equal size that keep neighbours together.  A small classifier learns to tell the
 partition from the vector.  It places every vector of the table, and sends each
 query to its most probable partitions, where distances are computed exactly.  How
 many partitions a query visits is chosen on part of the sample, so that the wanted
-recall is reached.
+recall is reached.  Queries that find too few vectors there go to all partitions.
 """
 
 from __future__ import annotations
@@ -18,6 +18,8 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ledgerlake.sources.tables import new_location
+
 SAMPLE = 6000  # vectors that the partitions are learned from
 PARTITIONS = 16
 BLOCK = 8192  # vectors, or queries, compared in one task
@@ -127,8 +129,7 @@ def nearest(vectors: DataFrame, queries: DataFrame, key: str = "vec_id", vector:
     sample = rows.orderBy(F.xxhash64("id"), "id").limit(SAMPLE).toPandas()
     router = fit_router(_matrix(sample["vector"]))
     parts = len(router.bias)
-    # Large partitions are cut, so that a task holds a bounded number of each side.
-    cuts, batches = -(-total // (parts * BLOCK)), max(1, -(-n_asked * router.visits // (parts * BLOCK)))
+    cuts = -(-total // (parts * BLOCK))  # large partitions are cut, so that a task holds a bounded number of each side
 
     def route(visits: int):
         def routed(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -142,8 +143,7 @@ def nearest(vectors: DataFrame, queries: DataFrame, key: str = "vec_id", vector:
     schema = "id long, vector array<double>, part int"
     every = lambda n: F.explode(F.sequence(F.lit(0), F.lit(int(n) - 1)))
     number = lambda n: F.pmod(F.xxhash64("id"), F.lit(int(n))).cast("int")
-    base = rows.mapInPandas(route(1), schema).select("*", number(cuts).alias("cut")).select("*", every(batches).alias("batch"))
-    probes = asked.mapInPandas(route(router.visits), schema).select("*", number(batches).alias("batch")).select("*", every(cuts).alias("cut"))
+    placed = rows.mapInPandas(route(1), schema).select("*", number(cuts).alias("cut"))
 
     def search(probe: pd.DataFrame, block: pd.DataFrame) -> pd.DataFrame:
         found = []
@@ -160,7 +160,20 @@ def nearest(vectors: DataFrame, queries: DataFrame, key: str = "vec_id", vector:
                 found.append(pd.DataFrame({"query_id": query, "vec_id": ids[near][best], "score": score[best]}))
         return pd.concat(found) if found else pd.DataFrame({"query_id": [], "vec_id": [], "score": []})
 
-    keys = ["part", "cut", "batch"]
-    found = probes.groupBy(*keys).cogroup(base.groupBy(*keys)).applyInPandas(search, "query_id long, vec_id long, score double")
+    def compare(some: DataFrame, count: int, visits: int) -> DataFrame:
+        keys, batches = ["part", "cut", "batch"], max(1, -(-count * visits // (parts * BLOCK)))
+        base = placed.select("*", every(batches).alias("batch"))
+        probes = some.mapInPandas(route(visits), schema).select("*", number(batches).alias("batch")).select("*", every(cuts).alias("cut"))
+        return probes.groupBy(*keys).cogroup(base.groupBy(*keys)).applyInPandas(search, "query_id long, vec_id long, score double")
+
+    found = compare(asked, n_asked, router.visits)
+    if router.visits < parts:
+        location = new_location(spark, "nearest_vectors")
+        found.write.parquet(location)
+        found = spark.read.parquet(location)
+        served = found.groupBy("query_id").count().filter(F.col("count") >= k).select("query_id")
+        short = asked.join(served, asked["id"] == served["query_id"], "left_anti")
+        if n_short := short.count():
+            found = found.join(served, "query_id", "left_semi").unionByName(compare(short, n_short, parts))
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy("score", "vec_id"))
     return found.withColumn("rank", rank).filter(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")

@@ -264,3 +264,18 @@ def test_nearest_vectors_against_brute_force(spark):
         hits += len(set(np.argsort(distance)[:10]) & set(ids))
     assert hits >= 0.9 * 600
     assert ann.nearest(table.limit(0), table.limit(0)).count() == 0
+
+
+def test_far_off_vectors_find_as_many_neighbours_as_others(spark):
+    dice = np.random.default_rng(2)
+    vectors = 20 * dice.normal(size=(5, 12))[dice.integers(0, 5, 160)] + 0.5 * dice.normal(size=(160, 12))
+    vectors[:4] = 100 * dice.normal(size=12) + dice.normal(size=(4, 12))
+    table = spark.createDataFrame([(i, vector.tolist()) for i, vector in enumerate(vectors)], "vec_id long, embedding array<double>")
+    found = defaultdict(list)
+    for row in ann.nearest(table, table).orderBy("query_id", "rank").collect():
+        found[row.query_id].append(row.vec_id)
+    assert len(found) == 160 and all(len(ids) == 10 for ids in found.values())
+    for query in range(4):
+        distance = np.linalg.norm(vectors - vectors[query], axis=1)
+        distance[query] = np.inf
+        assert found[query] == np.argsort(distance)[:10].tolist()
