@@ -105,11 +105,11 @@ def asset_allocation(ledger: DataFrame, quotes: DataFrame) -> DataFrame:
     """Each priced holding's share of its portfolio's priced value.
 
     Over the ``positions_by_portfolio`` rows with a value: ``share = value /
-    sum of the portfolio's values``, NULL when that sum is not above zero.
+    sum of the portfolio's values``, NULL when that sum is not above zero or out of range.
     The window per portfolio holds one row per asset it holds.
     """
     priced = positions_by_portfolio(ledger, quotes).where(F.col("value").isNotNull())
-    total = F.sum("value").over(Window.partitionBy("portfolio_id"))
+    total = F.try_sum("value").over(Window.partitionBy("portfolio_id"))
     return priced.select(
         "portfolio_id",
         "asset_id",

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgerlake import schemas
 from ledgerlake.functions.timecols import DEFAULT_AS_OF
-from ledgerlake.operators import estimates, history, ledger, quotes, valuation
+from ledgerlake.operators import estimates, history, ledger, quotes, returns, usage, valuation
 from ledgerlake.plans import jobs
 from ledgerlake.plans.folder import TableFolder
 from ledgerlake.sources import forms, payloads
@@ -245,6 +245,21 @@ def monthly_purchases_in(spark: SparkSession, root: str) -> DataFrame:
     return valuation.monthly_purchases(TableFolder(spark, root).ledger)
 
 
+def money_weighted_returns_in(spark: SparkSession, root: str) -> DataFrame:
+    t = TableFolder(spark, root)
+    return returns.money_weighted_returns(t.ledger, t.quotes, AS_OF)
+
+
+def api_usage_by_day_in(spark: SparkSession, root: str) -> DataFrame:
+    t = TableFolder(spark, root)
+    return usage.api_usage_by_day(
+        payloads.quote_requests(t.quote_payloads),
+        payloads.info_requests(t.info_payloads),
+        payloads.listing_requests(t.catalog_payloads),
+        ttl_minutes=TTL_MINUTES,
+    )
+
+
 # History
 
 
@@ -269,6 +284,10 @@ def portfolio_value_changes_in(spark: SparkSession, root: str) -> DataFrame:
     return history.portfolio_value_changes(TableFolder(spark, root).history)
 
 
+def largest_profit_falls_in(spark: SparkSession, root: str) -> DataFrame:
+    return history.largest_profit_falls(TableFolder(spark, root).history)
+
+
 def daily_history_in(spark: SparkSession, root: str) -> DataFrame:
     return history.daily_history(TableFolder(spark, root).valuation_runs)
 
@@ -310,6 +329,11 @@ def history_page_in(spark: SparkSession, root: str) -> DataFrame:
     return jobs.history_page(t.ledger, t.quotes, t.history, new_location(spark, "history_page"), AS_OF)
 
 
+def backfill_history_in(spark: SparkSession, root: str) -> DataFrame:
+    t = TableFolder(spark, root)
+    return jobs.backfill_history(t.ledger, t.history, t.quote_payloads, new_location(spark, "backfill_history"))
+
+
 def daily_close_in(spark: SparkSession, root: str) -> DataFrame:
     t = TableFolder(spark, root)
     return jobs.daily_close(
@@ -396,6 +420,3 @@ def positions_stream_in(spark: SparkSession, root: str) -> DataFrame:
     table = UpsertedTable(spark, f"{base}/positions", streams.POSITIONS, ["asset_id"])
     streams.run_to_end(streams.positions_stream(_stream_of(spark, t, "ledger"), t.quotes, table, f"{base}/_checkpoint"))
     return table.current()
-
-
-

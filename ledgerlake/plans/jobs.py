@@ -20,7 +20,15 @@ from pyspark.sql import types as T
 from ledgerlake import schemas
 from ledgerlake.functions.timecols import DEFAULT_AS_OF, ntz_literal
 from ledgerlake.operators.history import history_bands, upsert_snapshot
-from ledgerlake.operators.ledger import append_transactions, apply_edits, edit_outcomes
+from ledgerlake.operators.ledger import append_transactions, apply_edits, edit_outcomes, import_transactions
+from ledgerlake.operators.past_values import (
+    daily_prices,
+    every_day,
+    fill_history,
+    holding_stretches,
+    past_totals,
+    price_stretches,
+)
 from ledgerlake.operators.quotes import (
     apply_logos,
     apply_quotes,
@@ -35,6 +43,13 @@ from ledgerlake.sources.tables import write_and_reload, write_table
 
 
 STALE_IDS = T.StructType([T.StructField("asset_id", T.LongType())])
+DAILY_PRICES = T.StructType(
+    [
+        T.StructField("asset_id", T.LongType()),
+        T.StructField("day", T.DateType()),
+        T.StructField("price", schemas.MONEY),
+    ]
+)
 
 
 def refresh_quotes(
@@ -133,6 +148,17 @@ def record_purchases(ledger: DataFrame, quotes: DataFrame, forms: DataFrame, out
     return new_ledger
 
 
+def import_purchases(ledger: DataFrame, quotes: DataFrame, purchases: DataFrame, out: str) -> DataFrame:
+    """Add purchases that bring their own ids, and register their assets.
+
+    Ids that the ledger already has are skipped, so an import that failed half way, or
+    was sent twice, can simply be run again.  Returns the new ledger; the new quote table
+    is written beside it."""
+    new_ledger = write_and_reload(import_transactions(ledger, purchases), f"{out}/ledger", schemas.LEDGER)
+    write_and_reload(register_assets(quotes, new_ledger), f"{out}/quotes", schemas.QUOTES)
+    return new_ledger
+
+
 def apply_ledger_edits(ledger: DataFrame, edits: DataFrame, out: str) -> DataFrame:
     """Apply a batch of updates and deletes in request order.  Rejected
     requests are set aside and every request's outcome is reported beside the
@@ -152,6 +178,28 @@ def history_page(
     return history_bands(new_history)
 
 
+def backfill_history(ledger: DataFrame, history: DataFrame, quote_payloads: DataFrame, out: str) -> DataFrame:
+    """Fill the days on which nobody looked: value every portfolio as it stood at the end
+    of each day that the quote feed covers.
+
+    Recorded days stay as they are, unless an amount is missing.  A portfolio with an asset
+    that had no value yet on a day gets no figures for it.  Running it twice gives the same
+    history.
+    """
+    spark = ledger.sparkSession
+    # Both are read more than once below, and are far smaller than what they come from.
+    prices = write_and_reload(daily_prices(quote_rows(quote_payloads)), f"{out}/work/daily_prices", DAILY_PRICES)
+    first, last = prices.agg(F.min("day"), F.max("day")).first()
+    if first is None:
+        return write_and_reload(history.select(schemas.column_names(schemas.HISTORY)), f"{out}/history", schemas.HISTORY)
+    end = F.date_add(F.lit(last), 1)
+    holdings = holding_stretches(ledger, F.lit(first), end)
+    write_table(holdings, f"{out}/work/holdings")
+    holdings = spark.read.schema(holdings.schema).parquet(f"{out}/work/holdings")
+    totals = past_totals(holdings, price_stretches(prices, end), end)
+    return write_and_reload(fill_history(history, every_day(totals)), f"{out}/history", schemas.HISTORY)
+
+
 def daily_close(
     ledger: DataFrame,
     quotes: DataFrame,

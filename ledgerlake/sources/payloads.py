@@ -23,6 +23,8 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ledgerlake.sources.tables import spread
+
 # The market-data service's currency id for the euro.
 EURO = "2790"
 
@@ -37,19 +39,11 @@ _CATALOG_ENTRY = "struct<id: bigint, name: string, symbol: string>"
 _CATALOG_BODY = f"struct<data: array<{_CATALOG_ENTRY}>>"
 _LOOSE_ARRAY_BODY = "struct<data: array<string>>"
 _ENTRY_MAP = "map<string, variant>"
-
-
-def spread(payloads: DataFrame) -> DataFrame:
-    """Spread landed responses that arrive in fewer splits than the cluster
-    has cores (a few large files) before the CPU-heavy JSON parsing.  An input
-    that is already split finely enough, such as a large landing folder, is
-    left as it is, so no shuffle is added there."""
-    if payloads.isStreaming:
-        return payloads
-    cores = payloads.sparkSession.sparkContext.defaultParallelism
-    if payloads.rdd.getNumPartitions() >= cores:
-        return payloads
-    return payloads.repartition(cores)
+# A field that holds an amount, with a number in exponent notation.  Quotes inside JSON
+# strings are escaped, so this matches fields only.
+_EXPONENT_AMOUNT = (
+    '("(?:price|percent_change_24h|percent_change_7d)"\\s*:\\s*)(-?[0-9]+(?:\\.[0-9]+)?[eE][+-]?[0-9]+)'
+)
 
 
 def _parse_single(body: Column, schema: str) -> Column:
@@ -83,13 +77,15 @@ def _with_entries(
     """Add ``_valid``, whether the body is one JSON value, and ``_data``, its
     ``data`` as a map of typed entries.  The typed parse runs once per body.
     Bodies it rejects, or where an entry lacks the ``required`` field, are read
-    again from variants."""
+    again from variants.  Variants would hold numbers in exponent notation as
+    inexact doubles, so those amounts are handed over as text."""
     parsed = spread(payloads).withColumn("_parsed", _parse_single(F.col("body"), typed_body))
     typed = F.get("_parsed", F.lit(0)).getField("data")
     complete = typed.isNotNull()
     if required:
         complete = complete & ~F.exists(F.map_values(typed), lambda entry: entry[required].isNull())
-    entries = F.try_variant_get(F.try_parse_json("body"), F.lit("$.data"), _ENTRY_MAP)
+    exact = F.regexp_replace("body", _EXPONENT_AMOUNT, '$1"$2"')
+    entries = F.try_variant_get(F.try_parse_json(exact), F.lit("$.data"), _ENTRY_MAP)
     reparsed = F.transform_values(entries, lambda _k, entry: from_variant(entry))
     valid = F.coalesce(F.size("_parsed") == 1, F.lit(False))
     return (
@@ -112,17 +108,68 @@ def _asset_key(key: Column) -> Column:
     return F.when(key.rlike("^[0-9]+\\z"), key.try_cast("bigint"))
 
 
-def _quote_entries(payloads: DataFrame, currency: str) -> DataFrame:
-    entries = _explode_entries(_with_entries(payloads, _QUOTE_BODY, _quote_from_variant, required="quote"))
-    quote = F.col("entry.quote")
-    return entries.where(F.coalesce(F.map_contains_key(quote, F.lit(currency)), F.lit(False))).select(
-        "seq",
-        "observed_at",
-        _asset_key(F.col("key")).alias("asset_id"),
-        F.col("entry.symbol").alias("symbol"),
-        F.col("entry.name").alias("name"),
-        F.element_at(quote, F.lit(currency)).alias("q"),
+def read_quote_responses(payloads: DataFrame, currency: str = EURO) -> DataFrame:
+    """One row per response, with everything its body says, parsed once.
+
+    ``quotes`` holds one entry per asset quoted in ``currency``.  A response without
+    any has a ``reason`` and keeps its ``body``; both are NULL for the others.  Jobs
+    that need the quotes and the responses to set aside write this once and take
+    both from it (``quotes_in``, ``set_aside``).  For the quotes alone,
+    ``quote_rows`` is faster.
+    """
+    body = F.col("body")
+    quoted = F.filter(
+        F.map_entries("_data"),
+        lambda e: F.coalesce(F.map_contains_key(e["value"]["quote"], F.lit(currency)), F.lit(False))
+        & _asset_key(e["key"]).isNotNull(),
+    )
+
+    def as_quote(entry: Column) -> Column:
+        amounts = F.element_at(entry["value"]["quote"], F.lit(currency))
+        return F.struct(
+            _asset_key(entry["key"]).alias("asset_id"),
+            entry["value"]["symbol"].alias("symbol"),
+            entry["value"]["name"].alias("name"),
+            amounts["price"].alias("price"),
+            amounts["percent_change_24h"].alias("pct_24h"),
+            amounts["percent_change_7d"].alias("pct_7d"),
+        )
+
+    parsed_any = F.from_json(body, "struct<data: string, status: struct<error_message: string>>")
+    reason = (
+        F.when(~F.col("_valid"), F.lit("body is not valid JSON"))
+        .when(
+            parsed_any.getField("data").isNull(),
+            F.concat(
+                F.lit("no data in response"),
+                F.coalesce(F.concat(F.lit(": "), parsed_any.getField("status").getField("error_message")), F.lit("")),
+            ),
+        )
+        .when(F.col("_data").isNull(), F.lit("data is not an object of asset entries"))
+        .otherwise(F.lit(f"no entry quoted in currency {currency}"))
+    )
+    parsed = _with_entries(payloads, _QUOTE_BODY, _quote_from_variant, required="quote").withColumn(
+        "_quotes", F.coalesce(F.transform(quoted, as_quote), F.array())
+    )
+    empty = F.size("_quotes") == 0
+    response = F.struct(
+        F.col("_quotes").alias("quotes"), F.when(empty, reason).alias("reason"), F.when(empty, body).alias("body")
     )
+    # A generator of one row keeps filters on these columns above the parse.  Pushed
+    # below it, they would run the parse again, in the few tasks of an unspread input.
+    return parsed.select("seq", "observed_at", F.inline_outer(F.array(response)))
+
+
+def quotes_in(responses: DataFrame) -> DataFrame:
+    """The quote rows of read responses; copies of a response give copies of its rows."""
+    rows = responses.select("seq", "observed_at", F.inline_outer("quotes"))
+    return rows.where(F.col("asset_id").isNotNull())
+
+
+def set_aside(responses: DataFrame) -> DataFrame:
+    """The read responses without a usable quote, once per ``seq``, with body and reason."""
+    unusable = responses.where(F.col("reason").isNotNull())
+    return unusable.select("seq", "observed_at", "body", "reason").dropDuplicates(["seq"])
 
 
 def parse_quotes(payloads: DataFrame, currency: str = EURO) -> DataFrame:
@@ -137,17 +184,23 @@ def parse_quotes(payloads: DataFrame, currency: str = EURO) -> DataFrame:
 def quote_rows(payloads: DataFrame, currency: str = EURO) -> DataFrame:
     """The row-level part of ``parse_quotes``: copies of a response give
     copies of its rows.  Operators that keep the newest row per asset need no
-    deduplication, which spares a stream the state it would take."""
-    rows = _quote_entries(payloads, currency).where(F.col("asset_id").isNotNull())
-    return rows.select(
-        "seq",
-        "observed_at",
-        "asset_id",
-        "symbol",
-        "name",
-        F.col("q.price").alias("price"),
-        F.col("q.percent_change_24h").alias("pct_24h"),
-        F.col("q.percent_change_7d").alias("pct_7d"),
+    deduplication."""
+    entries = _explode_entries(_with_entries(payloads, _QUOTE_BODY, _quote_from_variant, required="quote"))
+    quote = F.col("entry.quote")
+    amounts = F.element_at(quote, F.lit(currency))
+    return (
+        entries.where(F.coalesce(F.map_contains_key(quote, F.lit(currency)), F.lit(False)))
+        .select(
+            "seq",
+            "observed_at",
+            _asset_key(F.col("key")).alias("asset_id"),
+            F.col("entry.symbol").alias("symbol"),
+            F.col("entry.name").alias("name"),
+            amounts["price"].alias("price"),
+            amounts["percent_change_24h"].alias("pct_24h"),
+            amounts["percent_change_7d"].alias("pct_7d"),
+        )
+        .where(F.col("asset_id").isNotNull())
     )
 
 
@@ -157,37 +210,7 @@ def quarantine_quote_payloads(payloads: DataFrame, currency: str = EURO) -> Data
     Decided per row from the body alone, so no join with the parsed rows is
     needed; only the set-aside rows are deduplicated by ``seq``.
     """
-    body = F.col("body")
-    parsed_any = F.from_json(body, "struct<data: string, status: struct<error_message: string>>")
-    data = F.col("_data")
-    usable = F.filter(
-        F.map_entries(data),
-        lambda e: F.coalesce(F.map_contains_key(e["value"]["quote"], F.lit(currency)), F.lit(False))
-        & _asset_key(e["key"]).isNotNull(),
-    )
-    reason = (
-        F.when(~F.col("_valid"), F.lit("body is not valid JSON"))
-        .when(
-            parsed_any.getField("data").isNull(),
-            F.concat(
-                F.lit("no data in response"),
-                F.coalesce(F.concat(F.lit(": "), parsed_any.getField("status").getField("error_message")), F.lit("")),
-            ),
-        )
-        .when(data.isNull(), F.lit("data is not an object of asset entries"))
-        .otherwise(F.lit(f"no entry quoted in currency {currency}"))
-    )
-    # The reason is worked out only for the few rows set aside, after the filter.
-    flagged = _with_entries(payloads, _QUOTE_BODY, _quote_from_variant, required="quote").select(
-        "seq",
-        "observed_at",
-        "body",
-        "_valid",
-        "_data",
-        F.coalesce(F.size(usable), F.lit(-1)).alias("_usable"),
-    )
-    set_aside = flagged.where(F.col("_usable") <= 0)
-    return set_aside.select("seq", "observed_at", "body", reason.alias("reason")).dropDuplicates(["seq"])
+    return set_aside(read_quote_responses(payloads, currency))
 
 
 def parse_asset_info(payloads: DataFrame) -> DataFrame:
@@ -210,17 +233,22 @@ def logo_rows(payloads: DataFrame) -> DataFrame:
     )
 
 
-def parse_catalog(payloads: DataFrame) -> DataFrame:
-    """Ranked catalog rows from listing responses; rank is the 1-based
-    position in the list.  Bodies that are not JSON or whose data is not an
-    array give no rows."""
+def _with_listing(payloads: DataFrame) -> DataFrame:
+    """Add ``_data``, the entries of a listing response in order, NULL for any other body."""
     parsed = spread(payloads).withColumn("_parsed", _parse_single(F.col("body"), _CATALOG_BODY))
     typed = F.get("_parsed", F.lit(0)).getField("data")
     strings = F.get(_parse_single(F.col("body"), _LOOSE_ARRAY_BODY), F.lit(0)).getField("data")
     loose = F.transform(strings, lambda v: F.from_json(v, _CATALOG_ENTRY))
-    data = F.when(F.size("_parsed") == 1, F.coalesce(typed, loose))
+    return parsed.withColumn("_data", F.when(F.size("_parsed") == 1, F.coalesce(typed, loose)))
+
+
+def parse_catalog(payloads: DataFrame) -> DataFrame:
+    """Ranked catalog rows from listing responses; rank is the 1-based
+    position in the list.  Bodies that are not JSON or whose data is not an
+    array give no rows."""
     rows = (
-        parsed.select("seq", "observed_at", F.posexplode_outer(data).alias("pos", "entry"))
+        _with_listing(payloads)
+        .select("seq", "observed_at", F.posexplode_outer("_data").alias("pos", "entry"))
         .where(F.col("pos").isNotNull())
     )
     return rows.select(
@@ -231,3 +259,24 @@ def parse_catalog(payloads: DataFrame) -> DataFrame:
         F.col("entry.symbol").alias("symbol"),
         F.col("entry.name").alias("name"),
     ).dropDuplicates(["seq", "rank"])
+
+
+def quote_requests(payloads: DataFrame, currency: str = EURO) -> DataFrame:
+    """Quote responses as ``seq``, ``observed_at`` and ``assets``, the ids they quote."""
+    responses = read_quote_responses(payloads, currency)
+    return responses.select("seq", "observed_at", F.array_distinct("quotes.asset_id").alias("assets"))
+
+
+def info_requests(payloads: DataFrame) -> DataFrame:
+    """Asset-info responses as ``seq``, ``observed_at`` and ``assets``, the ids they describe."""
+    ids = F.filter(F.transform(F.map_keys("_data"), _asset_key), lambda id: id.isNotNull())
+    parsed = _with_entries(payloads, _INFO_BODY, _logo_from_variant)
+    return parsed.select("seq", "observed_at", F.coalesce(ids, F.array().cast("array<bigint>")).alias("assets"))
+
+
+def listing_requests(payloads: DataFrame) -> DataFrame:
+    """Listing responses as ``seq``, ``observed_at`` and ``assets``, the ids they list."""
+    ids = F.transform("_data", lambda entry: entry["id"])
+    return _with_listing(payloads).select(
+        "seq", "observed_at", F.coalesce(ids, F.array().cast("array<bigint>")).alias("assets")
+    )

@@ -85,6 +85,19 @@ def write_and_reload(df: DataFrame, location: str, schema: T.StructType) -> Data
     return read_table(df.sparkSession, location, schema)
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread rows that arrive in fewer splits than the cluster has cores (a few
+    files) before work that is heavy for their size, such as parsing JSON.  An input
+    that is already split finely enough, such as a large landing folder, is
+    left as it is, so no shuffle is added there."""
+    if df.isStreaming:
+        return df
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores)
+
+
 def storage_root(spark: SparkSession) -> str:
     """The shared folder the cluster names for checkpoints and job outputs.
 

@@ -41,6 +41,12 @@ def test_an_odd_entry_leaves_its_neighbours_exact(spark):
     assert _prices(spark, '{"data": {%s}}' % ONE % (1, "5")) == {1: None}
 
 
+@pytest.mark.parametrize("neighbour", ["7", '{"symbol": "B"}', '{"quote": {"1": 5}}'])
+def test_exponents_stay_exact_beside_an_odd_entry(spark, neighbour):
+    body = '{"data": {%s, "2": %s}}' % (ONE % (1, '{"price" : 1.234567890123456785e-1}'), neighbour)
+    assert _prices(spark, body) == {1: Decimal("0.123456789012345679")}
+
+
 @pytest.mark.parametrize("change", [lambda b: b + " junk", lambda b: b + b, lambda b: b.replace('"', "'"), lambda b: b[:-3]])
 def test_only_one_whole_json_object_counts(spark, change):
     quote = change('{"data": {%s}}' % ONE % (1, '{"price": 1}'))
@@ -97,6 +103,6 @@ def test_history_as_display_text(spark):
     rows = [(1, dt.date(2022, 7, 2), Decimal(1234567), Decimal(-1500)), (1, dt.date(2022, 7, 1), Decimal(10), Decimal(3)), (1, dt.date(2022, 7, 3), None, None)]
     shown = history.history_report(spark.createDataFrame(rows, schemas.HISTORY)).collect()
     assert [tuple(row) for row in shown] == [
-        (1, "01-Jul-22", "10", "3", "gain"),
-        (1, "02-Jul-22", "1,234,567", "-1,500", "loss"),
+        (1, dt.date(2022, 7, 1), "01-Jul-22", "10", "3", "gain"),
+        (1, dt.date(2022, 7, 2), "02-Jul-22", "1,234,567", "-1,500", "loss"),
     ]
