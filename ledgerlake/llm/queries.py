@@ -7,7 +7,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlake.llm import ann, bpe, dialogue, html_text, language_id, mixing, near_duplicates, quality_rules, toxicity
+from ledgerlake.llm import ann, bpe, dialogue, html_text, language_id, lexical_search, mixing, near_duplicates
+from ledgerlake.llm import quality_rules, toxicity
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -90,3 +91,8 @@ def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
 def conversation_perspectives(spark: SparkSession, folder: str) -> DataFrame:
     """Every conversation once per participant, who then speaks as the assistant."""
     return dialogue.perspectives(_table(spark, folder, "conversations"))
+
+
+def ranked_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten documents that rank highest for the words of each benchmark item."""
+    return lexical_search.rank(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
