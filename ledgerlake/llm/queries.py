@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlake.llm import ann, bpe, dialogue, html_text, language_id, lexical_search, mixing, near_duplicates
-from ledgerlake.llm import quality_rules, toxicity
+from ledgerlake.llm import quality_rules, sketch_duplicates, toxicity
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -96,3 +96,9 @@ def conversation_perspectives(spark: SparkSession, folder: str) -> DataFrame:
 def ranked_documents(spark: SparkSession, folder: str) -> DataFrame:
     """The ten documents that rank highest for the words of each benchmark item."""
     return lexical_search.rank(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
+
+
+def documents_without_copies(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of documents whose three-word shingles are at least 85 % the same, and which one is kept."""
+    groups = sketch_duplicates.near_duplicates(_table(spark, folder, "documents"), width=3, percent=85)
+    return groups.withColumn("kept", F.col("doc_id") == F.col("component_id"))
