@@ -36,7 +36,9 @@ BASE = 1.085  # a register grows by one when the smallest value shrinks by this
 OFFSET = 40  # the register of a smallest value of 1; leaves room for sets of up to 40 million shingles
 BATCH = 256  # documents of one band that are compared together
 DOUBT = 12.5  # log-likelihood that an estimate may fall short by; five standard deviations
-_AT_ONCE = 1024
+_CACHED = 256  # shingles hashed together; their hashes fit into a core's cache
+_PART = 1024  # documents of one band whose sketches are compared in one task
+_BUNDLE = 8192  # documents of many small bands that share a task
 _RANDOM = np.random.default_rng(20_231)
 _FACTORS = _RANDOM.integers(0, 1 << 31, REGISTERS, dtype=np.uint32) * np.uint32(2) + np.uint32(1)
 _SHIFTS = _RANDOM.integers(0, 1 << 32, REGISTERS, dtype=np.uint32)
@@ -47,9 +49,12 @@ def sketch(shingles: np.ndarray) -> np.ndarray:
     """The registers of a set of 64-bit hashes, one byte each."""
     values = (shingles ^ (shingles >> np.uint64(32))).astype(np.uint32)
     least = np.full(REGISTERS, 0xFFFFFFFF, dtype=np.uint32)
-    for start in range(0, len(values), _AT_ONCE):
-        hashes = values[start : start + _AT_ONCE, None] * _FACTORS + _SHIFTS
-        np.minimum(least, hashes.min(axis=0), out=least)
+    hashes = np.empty((min(len(values), _CACHED), REGISTERS), dtype=np.uint32)
+    for start in range(0, len(values), _CACHED):
+        some = values[start : start + _CACHED]
+        part = np.multiply(some[:, None], _FACTORS, out=hashes[: len(some)])
+        np.add(part, _SHIFTS, out=part)
+        np.minimum(least, part.min(axis=0), out=least)
     exponential = -np.log1p(-(least + 0.5) / 2.0**32)
     return np.clip(np.floor(1 - np.log(exponential) / np.log(BASE)) + OFFSET, 0, 255).astype(np.uint8)
 
@@ -202,36 +207,48 @@ def _links(rows: DataFrame, classes: DataFrame, stored: Callable, width: int, pe
         "class",
         F.xxhash64("home.band", F.pmod(F.xxhash64("class"), F.ceil(F.col("home.size") / BATCH))).alias("home"),
     )
-    parts = F.ceil(F.col("size") / _AT_ONCE)
+    opened = stored(placed.join(apart.select("band"), "band", "left_semi"), "open_bands")
+    bundles = opened.count() // _BUNDLE + 1
+    parts = F.ceil(F.col("size") / _PART)
     asked = (
-        placed.join(apart.select("band"), "band", "left_semi")
-        .join(classes.select("class", "n", "sketch"), "class")
+        opened.join(classes.select("class", "n", "sketch"), "class")
         .join(homes, "class")
         .withColumn("part", F.pmod(F.xxhash64("class"), parts))
         .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), parts - 1)))
-        .select("band", F.col("class").alias("name"), "root", "n", "sketch", "home", "part", F.least("part", "other").alias("low"), F.greatest("part", "other").alias("high"))
+        .withColumn("meeting", F.xxhash64("band", F.least("part", "other"), F.greatest("part", "other")))
+        .withColumn("bundle", F.when(F.col("size") > _PART, F.col("meeting")).otherwise(F.pmod("meeting", F.lit(bundles))))
+        .select("bundle", "meeting", F.col("class").alias("name"), "root", "n", "sketch", "home", "part", (F.col("part") == F.col("other")).alias("same"))
     )
-
     expected = percent / 100
-    least_equal = REGISTERS * (expected - 5 * np.sqrt(expected * (1 - expected) / REGISTERS))
+    most_unequal = REGISTERS * (1 - expected + 5 * np.sqrt(expected * (1 - expected) / REGISTERS))
 
     def still_promising(group: pd.DataFrame) -> pd.DataFrame:
         """Documents with a promising partner in another component, by the two homes of such a pair."""
-        ones, others = (group[group["part"] == group[side].iat[0]] for side in ("low", "high"))
-        registers = np.frombuffer(b"".join(others["sketch"]), dtype=np.uint8).reshape(-1, REGISTERS)
-        sizes, roots, homes, names = (others[c].to_numpy() for c in ("n", "root", "home", "name"))
-        found = set()
-        for row in ones.itertuples(index=False):
-            mine = np.frombuffer(row.sketch, dtype=np.uint8)
-            near = np.flatnonzero((roots != row.root) & ((registers == mine).sum(axis=1) >= least_equal))
-            near = near[100 * np.minimum(sizes[near], row.n) >= percent * np.maximum(sizes[near], row.n)]
-            above, below = (mine > registers[near]).sum(axis=1), (mine < registers[near]).sum(axis=1)
-            for i in near[may_be_similar(above, below, np.full(len(near), row.n), sizes[near], percent)]:
-                pair = min(row.home, homes[i]), max(row.home, homes[i])
-                found.update(((*pair, row.name), (*pair, names[i])))
-        return pd.DataFrame(np.array(sorted(found), dtype=np.int64).reshape(-1, 3), columns=["low", "high", "class"])
-
-    asked = asked.groupBy("band", "low", "high").applyInPandas(still_promising, "low long, high long, class long")
+        group = group.sort_values("meeting")
+        registers = np.frombuffer(b"".join(group["sketch"]), dtype=np.uint8).reshape(-1, REGISTERS)
+        meetings, names, roots, sizes, homes, parts, same = (
+            group[c].to_numpy() for c in ("meeting", "name", "root", "n", "home", "part", "same")
+        )
+        found = [np.zeros((0, 3), dtype=np.int64)]
+        for step in range(1, len(group)):
+            met = np.flatnonzero(meetings[step:] == meetings[:-step])
+            if not len(met):
+                break
+            a, b = met, met + step
+            # Two parts of a large band meet without comparing either with itself again.
+            new = (roots[a] != roots[b]) & ((parts[a] != parts[b]) | same[a])
+            new &= 100 * np.minimum(sizes[a], sizes[b]) >= percent * np.maximum(sizes[a], sizes[b])
+            a, b = a[new], b[new]
+            close = (registers[a] != registers[b]).sum(axis=1) <= most_unequal
+            a, b = a[close], b[close]
+            above, below = (registers[a] > registers[b]).sum(axis=1), (registers[a] < registers[b]).sum(axis=1)
+            passes = may_be_similar(above, below, sizes[a], sizes[b], percent)
+            a, b = a[passes], b[passes]
+            low, high = np.minimum(homes[a], homes[b]), np.maximum(homes[a], homes[b])
+            found += [np.stack([low, high, names[side]], axis=1) for side in (a, b)]
+        return pd.DataFrame(np.unique(np.concatenate(found), axis=0), columns=["low", "high", "class"])
+
+    asked = asked.groupBy("bundle").applyInPandas(still_promising, "low long, high long, class long")
     left = stored(asked.distinct(), "left_apart")
 
     def compare(group: pd.DataFrame) -> pd.DataFrame:
