@@ -20,7 +20,7 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlake.llm.components import connected_components
@@ -205,36 +205,42 @@ def _links(rows: DataFrame, classes: DataFrame, stored: Callable, width: int, pe
     spark = rows.sparkSession
     frequent = spark.sparkContext.broadcast(_frequent(rows, width))
 
-    def matrix_rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def first_parts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         shingles = shingle_hasher(width)
         for batch in batches:
-            sets = [s for s in map(shingles, batch["text"]) if len(s)]
-            if sets:
-                parts, names = zip(*(first_shingles(s, frequency_ranks(s, frequent.value), percent) for s in sets))
-                lengths = [len(p) for p in parts]
-                yield pd.DataFrame(
-                    {
-                        "shingle": _signed(np.concatenate(parts)),
-                        "class": np.repeat([_set_key(s) for s in sets], lengths),
-                        "n": np.repeat([len(s) for s in sets], lengths),
-                        "low": np.repeat(names, lengths),
-                    }
-                ).drop_duplicates(["shingle", "class"])
-
-    first = stored(rows.select("text").mapInPandas(matrix_rows, "shingle long, class long, n long, low long"), "first_shingles")
+            sets = {_set_key(s): s for s in map(shingles, batch["text"]) if len(s)}
+            parts = [first_shingles(s, frequency_ranks(s, frequent.value), percent) for s in sets.values()]
+            yield pd.DataFrame(
+                {
+                    "class": pd.Series(list(sets), dtype="int64"),
+                    "n": pd.Series([len(s) for s in sets.values()], dtype="int64"),
+                    "low": pd.Series([name for _, name in parts], dtype="int64"),
+                    "shingles": [_signed(part) for part, _ in parts],
+                }
+            )
+
+    schema = "class long, n long, low long, shingles array<long>"
+    first = stored(rows.select("text").mapInPandas(first_parts, schema), "first_shingles")
+    # Most shingles occur in one class only and cannot lead to another.  They are dealt out
+    # once, to find that, and go no further.
+    holders = Window.partitionBy("shingle")
     shared = (
-        first.groupBy("shingle").agg(F.min("class").alias("a"), F.max("class").alias("b")).filter("a != b").select("shingle")
+        first.select(F.explode("shingles").alias("shingle"), "class")
+        .select("shingle", "class", F.min("class").over(holders).alias("a"), F.max("class").over(holders).alias("b"))
+        .filter("a != b")
+        .select("shingle", "class")
+        .distinct()
     )
-    first = stored(first.join(shared, "shingle", "left_semi").distinct(), "shared_shingles")
+    shared = stored(shared, "shared_shingles")
 
     # Classes that agree on this shingle are likely similar; large groups are cut.
-    members = first.select("class", "n", "low").distinct()
+    members = first.select("class", "n", "low").join(shared.select("class"), "class", "left_semi").dropDuplicates(["class"])
     cuts = members.groupBy("low").agg(F.ceil(F.count("*") / GROUP).alias("cuts"))
     members = stored(
         members.join(cuts, "low").select("class", "n", F.xxhash64("low", F.pmod(F.xxhash64("class"), "cuts")).alias("group")),
         "shingle_groups",
     )
-    placed = first.select("shingle", "class").join(members, "class")
+    placed = shared.join(members, "class")
     matrix = placed.groupBy("shingle", "group").agg(
         F.count("*").alias("members"), F.min("n").alias("least"), F.max("n").alias("most")
     )

@@ -120,7 +120,8 @@ def telling_beginnings(
 
 
 def train(
-    labelled: DataFrame,
+    docs: DataFrame,
+    labels: DataFrame,
     key: str = "doc_id",
     text: str = "text",
     toxic: str = "toxic",
@@ -130,18 +131,20 @@ def train(
     """Fit the dictionaries and thresholds on at most ``documents_per_class``
     labelled documents of each class, ``chars_per_document`` characters each.
 
-    The documents are picked by a hash of ``key``.  Rows with a null text or
-    label teach nothing.  With one class missing the model calls every text
-    ordinary.
+    The documents are picked by a hash of ``key`` before any text is moved; only the texts
+    of those picked are read.  Documents with a null text or label teach nothing.  With one
+    class missing the model calls every text ordinary.
     """
-    usable = labelled.select(
-        F.substring(text, 1, chars_per_document).alias("sample"),
-        F.col(toxic).cast("int").alias("label"),
-        F.xxhash64(F.col(key)).alias("place"),
-    ).filter("sample IS NOT NULL AND label IS NOT NULL")
+    readable = docs.filter(docs[text].isNotNull()).select(docs[key].alias("id"))
+    known = labels.select(labels[key].alias("id"), labels[toxic].cast("int").alias("label")).join(readable, "id")
 
     def sample(label: int) -> list[bytes]:
-        rows = usable.filter(F.col("label") == label).orderBy("place", "sample").limit(documents_per_class).collect()
+        picked = known.filter(F.col("label") == label).orderBy(F.xxhash64("id"), "id").limit(documents_per_class)
+        ids = [row.id for row in picked.select("id").collect()]
+        texts = docs.filter(docs[key].isin(ids) & docs[text].isNotNull()).select(
+            docs[key].alias("id"), F.substring(docs[text], 1, chars_per_document).alias("sample")
+        )
+        rows = sorted(texts.collect(), key=lambda row: (ids.index(row.id), row.sample))
         return list(dict.fromkeys(letters(row.sample) for row in rows))
 
     return fit(sample(1), sample(0))

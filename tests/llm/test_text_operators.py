@@ -130,7 +130,7 @@ def test_toxicity_of_held_out_documents(spark, sf001):
 
 def test_toxicity_of_odd_texts(spark):
     docs = _documents(spark, ODD_TEXTS)
-    model = toxicity.train(docs.withColumn("toxic", F.lit(None)))
+    model = toxicity.train(docs, docs.select("doc_id", F.lit(None).alias("toxic")))
     scores = [row[0] for row in docs.select(toxicity.toxicity("text", model)).collect()]
     assert all(0 <= score < 0.7 for score in scores)
 
