@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from ledgerlake import schemas
 from ledgerlake.functions.money import to_money
+from ledgerlake.functions.ranking import with_ranks
 from ledgerlake.functions.timecols import DEFAULT_AS_OF, day_of, ntz_literal, ntz_minus_minutes, seconds_between
 
 QUOTE_COLUMNS = schemas.column_names(schemas.QUOTES)
@@ -145,12 +146,11 @@ def stale_fetch_plan(
     oldest quotes, asset id breaking ties.  Each run of ``ids_per_request``
     assets in that order shares one batch, which costs ``calls_per_request``
     calls (a quote and an info request); ``within_quota`` tells whether the
-    batch's calls fit in ``daily_quota``.  The numbering window spans the
-    stale assets, at most one row per registered asset, never the ledger.
+    batch's calls fit in ``daily_quota``.
     """
     report = quote_age_report(ledger, quotes, as_of, ttl_minutes).where(F.col("stale"))
-    order = Window.orderBy(F.col("updated_at").asc_nulls_first(), F.col("asset_id"))
-    ranked = report.select("asset_id", "updated_at", "age_seconds", F.row_number().over(order).alias("fetch_rank"))
+    order = [F.col("updated_at").asc_nulls_first(), F.col("asset_id").asc()]
+    ranked = with_ranks(report.select("asset_id", "updated_at", "age_seconds"), order, "fetch_rank")
     request = F.ceil(F.col("fetch_rank") / F.lit(ids_per_request)).cast("int")
     return ranked.select(
         "asset_id",

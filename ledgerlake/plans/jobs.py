@@ -38,7 +38,7 @@ from ledgerlake.operators.quotes import (
     stale_assets,
 )
 from ledgerlake.sources.forms import validate_edits, validate_transactions
-from ledgerlake.sources.payloads import logo_rows, quarantine_quote_payloads, quote_rows
+from ledgerlake.sources.payloads import entries_in, logo_rows, quote_rows, read_quote_responses, set_aside
 from ledgerlake.sources.tables import write_and_reload, write_table
 
 
@@ -59,7 +59,6 @@ def refresh_quotes(
     info_payloads: DataFrame,
     as_of: datetime | str = DEFAULT_AS_OF,
     ttl_minutes: float = 15,
-    stale: DataFrame | None = None,
 ) -> DataFrame:
     """The quote table with stale, held, registered assets refreshed.
 
@@ -67,17 +66,19 @@ def refresh_quotes(
     restricted to the stale assets before the newest one per asset is taken;
     the newest quote is applied unless older than the stored one, then the
     newest logo.  Other rows are unchanged even if newer observations exist,
-    and no row is inserted.  ``stale`` may pass the stale ids when they are
-    already known.
+    and no row is inserted.
     """
-    cutoff = ntz_literal(as_of)
-    if stale is None:
-        stale = stale_assets(ledger, quotes, as_of, ttl_minutes)
+    usable = F.col("observed_at") <= ntz_literal(as_of)
+    stale = stale_assets(ledger, quotes, as_of, ttl_minutes)
     # The newest row per asset ignores copies of a response, so the row-level
     # parse is enough and saves the deduplicating shuffle.
-    observed = quote_rows(quote_payloads.where(F.col("observed_at") <= cutoff)).join(stale, "asset_id", "left_semi")
-    logos = logo_rows(info_payloads.where(F.col("observed_at") <= cutoff)).join(stale, "asset_id", "left_semi")
-    return apply_logos(apply_quotes(quotes, latest_quotes(observed)), latest_logos(logos))
+    return _refreshed(quotes, stale, quote_rows(quote_payloads.where(usable)), logo_rows(info_payloads.where(usable)))
+
+
+def _refreshed(quotes: DataFrame, stale: DataFrame, observed: DataFrame, logos: DataFrame) -> DataFrame:
+    """The quote table with the newest observation and logo of each stale asset."""
+    newest = latest_quotes(observed.join(stale, "asset_id", "left_semi"))
+    return apply_logos(apply_quotes(quotes, newest), latest_logos(logos.join(stale, "asset_id", "left_semi")))
 
 
 def refresh_quotes_job(
@@ -90,14 +91,19 @@ def refresh_quotes_job(
     ttl_minutes: float = 15,
 ) -> DataFrame:
     """Refresh and write the quote table; unusable responses are set aside.
-    The stale ids (the fetch list) are written once and read back, so the
-    ledger is scanned for them once."""
-    usable = quote_payloads.where(F.col("observed_at") <= ntz_literal(as_of))
-    write_table(quarantine_quote_payloads(usable), f"{out}/quarantine/quote_payloads")
+
+    Each quote response is parsed once: what was read is written, and both the quotes
+    and the responses to set aside are taken from it.  The stale ids (the fetch list) are
+    written too, so the ledger is scanned for them once."""
+    usable = F.col("observed_at") <= ntz_literal(as_of)
+    responses = read_quote_responses(quote_payloads.where(usable))
+    write_table(responses, f"{out}/work/quote_responses")
+    responses = responses.sparkSession.read.schema(responses.schema).parquet(f"{out}/work/quote_responses")
+    write_table(set_aside(responses), f"{out}/quarantine/quote_payloads")
     stale = write_and_reload(
         stale_assets(ledger, quotes, as_of, ttl_minutes), f"{out}/work/stale_assets", STALE_IDS
     )
-    new_quotes = refresh_quotes(ledger, quotes, quote_payloads, info_payloads, as_of, ttl_minutes, stale)
+    new_quotes = _refreshed(quotes, stale, entries_in(responses), logo_rows(info_payloads.where(usable)))
     return write_and_reload(new_quotes, f"{out}/quotes", schemas.QUOTES)
 
 

@@ -111,10 +111,10 @@ def _asset_key(key: Column) -> Column:
 def read_quote_responses(payloads: DataFrame, currency: str = EURO) -> DataFrame:
     """One row per response, with everything its body says, parsed once.
 
-    ``quotes`` holds one entry per asset quoted in ``currency``.  A response without
+    ``entries`` holds one quote per asset quoted in ``currency``.  A response without
     any has a ``reason`` and keeps its ``body``; both are NULL for the others.  Jobs
-    that need the quotes and the responses to set aside write this once and take
-    both from it (``quotes_in``, ``set_aside``).  For the quotes alone,
+    that need the quotes and the responses to set aside keep this and take
+    both from it (``entries_in``, ``set_aside``).  For the quotes alone,
     ``quote_rows`` is faster.
     """
     body = F.col("body")
@@ -148,26 +148,39 @@ def read_quote_responses(payloads: DataFrame, currency: str = EURO) -> DataFrame
         .when(F.col("_data").isNull(), F.lit("data is not an object of asset entries"))
         .otherwise(F.lit(f"no entry quoted in currency {currency}"))
     )
-    parsed = _with_entries(payloads, _QUOTE_BODY, _quote_from_variant, required="quote").withColumn(
-        "_quotes", F.coalesce(F.transform(quoted, as_quote), F.array())
+    parsed = _with_entries(payloads, _QUOTE_BODY, _quote_from_variant, required="quote")
+    return _responses(parsed, F.transform(quoted, as_quote), reason)
+
+
+def read_info_responses(payloads: DataFrame) -> DataFrame:
+    """As ``read_quote_responses``, with the logo of each asset described."""
+    described = F.filter(F.map_entries("_data"), lambda e: _asset_key(e["key"]).isNotNull())
+    logos = F.transform(
+        described, lambda e: F.struct(_asset_key(e["key"]).alias("asset_id"), e["value"]["logo"].alias("logo"))
     )
-    empty = F.size("_quotes") == 0
+    parsed = _with_entries(payloads, _INFO_BODY, _logo_from_variant)
+    return _responses(parsed, logos, F.lit("no asset entries in response"))
+
+
+def _responses(parsed: DataFrame, entries: Column, reason: Column) -> DataFrame:
+    parsed = parsed.withColumn("_entries", F.coalesce(entries, F.array()))
+    empty = F.size("_entries") == 0
     response = F.struct(
-        F.col("_quotes").alias("quotes"), F.when(empty, reason).alias("reason"), F.when(empty, body).alias("body")
+        F.col("_entries").alias("entries"), F.when(empty, reason).alias("reason"), F.when(empty, F.col("body")).alias("body")
     )
     # A generator of one row keeps filters on these columns above the parse.  Pushed
     # below it, they would run the parse again, in the few tasks of an unspread input.
     return parsed.select("seq", "observed_at", F.inline_outer(F.array(response)))
 
 
-def quotes_in(responses: DataFrame) -> DataFrame:
-    """The quote rows of read responses; copies of a response give copies of its rows."""
-    rows = responses.select("seq", "observed_at", F.inline_outer("quotes"))
+def entries_in(responses: DataFrame) -> DataFrame:
+    """The quotes or logos of read responses; copies of a response give copies of its rows."""
+    rows = responses.select("seq", "observed_at", F.inline_outer("entries"))
     return rows.where(F.col("asset_id").isNotNull())
 
 
 def set_aside(responses: DataFrame) -> DataFrame:
-    """The read responses without a usable quote, once per ``seq``, with body and reason."""
+    """The read responses without a usable entry, once per ``seq``, with body and reason."""
     unusable = responses.where(F.col("reason").isNotNull())
     return unusable.select("seq", "observed_at", "body", "reason").dropDuplicates(["seq"])
 
@@ -264,14 +277,12 @@ def parse_catalog(payloads: DataFrame) -> DataFrame:
 def quote_requests(payloads: DataFrame, currency: str = EURO) -> DataFrame:
     """Quote responses as ``seq``, ``observed_at`` and ``assets``, the ids they quote."""
     responses = read_quote_responses(payloads, currency)
-    return responses.select("seq", "observed_at", F.array_distinct("quotes.asset_id").alias("assets"))
+    return responses.select("seq", "observed_at", F.array_distinct("entries.asset_id").alias("assets"))
 
 
 def info_requests(payloads: DataFrame) -> DataFrame:
     """Asset-info responses as ``seq``, ``observed_at`` and ``assets``, the ids they describe."""
-    ids = F.filter(F.transform(F.map_keys("_data"), _asset_key), lambda id: id.isNotNull())
-    parsed = _with_entries(payloads, _INFO_BODY, _logo_from_variant)
-    return parsed.select("seq", "observed_at", F.coalesce(ids, F.array().cast("array<bigint>")).alias("assets"))
+    return read_info_responses(payloads).select("seq", "observed_at", F.col("entries.asset_id").alias("assets"))
 
 
 def listing_requests(payloads: DataFrame) -> DataFrame:
