@@ -40,14 +40,17 @@ def train_dictionaries(
     """Sample text per language, at most ``documents_per_language *
     chars_per_document`` characters each.
 
-    The documents are picked by a hash of ``key``, so the sample is spread over
-    the table and the same on every run.  Rows with a null language or no text
+    The documents are picked by a hash of ``key``, and so is the place in a longer text
+    that its sample is taken from.  The sample is spread over the table and over whole
+    texts, and is the same on every run.  Rows with a null language or no text
     teach nothing.  An empty table gives an empty model.
     """
+    starts = F.greatest(F.length(text) - chars_per_document, F.lit(0)) + 1
+    sample_of = F.substring(text, F.pmod(F.xxhash64(key, F.lit("start")), starts) + 1, F.lit(chars_per_document))
     order = Window.partitionBy("lang").orderBy(F.xxhash64("key"), "sample")
     sample = (
         labelled.select(
-            F.col(key).alias("key"), F.col(lang).alias("lang"), F.substring(text, 1, chars_per_document).alias("sample")
+            F.col(key).alias("key"), F.col(lang).alias("lang"), sample_of.alias("sample")
         )
         .filter(F.col("lang").isNotNull() & F.col("sample").rlike(r"\p{L}"))
         .withColumn("place", F.row_number().over(order))

@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlake.llm.components import connected_components
-from ledgerlake.sources.tables import new_location
+from ledgerlake.llm.working_tables import WorkingTables
 
 SHARED = 3  # shingles that must be shared among the first ones
 GROUP = 256  # classes in a group, and in a batch of classes compared with it
@@ -133,14 +133,9 @@ def near_duplicates(
     shingles and no links.  Repeated rows and keys stay separate rows.  Rows with
     a null key take part; a component of such rows alone has a null id.
     """
-    spark = docs.sparkSession
+    tables = WorkingTables(docs.sparkSession)
     rows = docs.select(docs[key].alias("doc"), docs[text].alias("text"))
 
-    def stored(df: DataFrame, name: str) -> DataFrame:
-        location = new_location(spark, name)
-        df.write.parquet(location)
-        return spark.read.parquet(location)
-
     def index(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         shingles = shingle_hasher(width)
         for batch in batches:
@@ -154,11 +149,12 @@ def near_duplicates(
             )
 
     kind = rows.schema["doc"].dataType.simpleString()
-    documents = stored(rows.mapInPandas(index, f"doc {kind}, n_shingles long, class long"), "shingle_classes")
+    documents = tables.store(rows.mapInPandas(index, f"doc {kind}, n_shingles long, class long"), "shingle_classes")
     classes = documents.filter("class IS NOT NULL").groupBy("class").agg(F.min("doc").alias("first"))
-    links = _links(rows, classes, stored, width, percent)
+    links = tables.store(_links(rows, classes, tables, width, percent), "similar_classes")
+    tables.drop("compared_classes")
     roots = connected_components(links).withColumnRenamed("node", "class")
-    placed = stored(classes.join(roots, "class", "left").select("class", "first", F.coalesce("root", "class").alias("root")), "class_roots")
+    placed = tables.store(classes.join(roots, "class", "left").select("class", "first", F.coalesce("root", "class").alias("root")), "class_roots")
     lowest = placed.groupBy("root").agg(F.min("first").alias("component"))
     components = placed.join(lowest, "root").select("class", "component")
     return documents.join(components, "class", "left").select(
@@ -200,7 +196,7 @@ def _frequent(rows: DataFrame, width: int) -> np.ndarray:
     return np.stack([hashes[order], top["n"].to_numpy(dtype=np.int64).view(np.uint64)[order]])
 
 
-def _links(rows: DataFrame, classes: DataFrame, stored: Callable, width: int, percent: int) -> DataFrame:
+def _links(rows: DataFrame, classes: DataFrame, tables: WorkingTables, width: int, percent: int) -> DataFrame:
     """Links ``a``-``b`` between classes that connect everything similar."""
     spark = rows.sparkSession
     frequent = spark.sparkContext.broadcast(_frequent(rows, width))
@@ -220,7 +216,7 @@ def _links(rows: DataFrame, classes: DataFrame, stored: Callable, width: int, pe
             )
 
     schema = "class long, n long, low long, shingles array<long>"
-    first = stored(rows.select("text").mapInPandas(first_parts, schema), "first_shingles")
+    first = tables.store(rows.select("text").mapInPandas(first_parts, schema), "first_shingles")
     # Most shingles occur in one class only and cannot lead to another.  They are dealt out
     # once, to find that, and go no further.
     holders = Window.partitionBy("shingle")
@@ -231,15 +227,16 @@ def _links(rows: DataFrame, classes: DataFrame, stored: Callable, width: int, pe
         .select("shingle", "class")
         .distinct()
     )
-    shared = stored(shared, "shared_shingles")
+    shared = tables.store(shared, "shared_shingles")
 
     # Classes that agree on this shingle are likely similar; large groups are cut.
     members = first.select("class", "n", "low").join(shared.select("class"), "class", "left_semi").dropDuplicates(["class"])
     cuts = members.groupBy("low").agg(F.ceil(F.count("*") / GROUP).alias("cuts"))
-    members = stored(
+    members = tables.store(
         members.join(cuts, "low").select("class", "n", F.xxhash64("low", F.pmod(F.xxhash64("class"), "cuts")).alias("group")),
         "shingle_groups",
     )
+    tables.drop("first_shingles")
     placed = shared.join(members, "class")
     matrix = placed.groupBy("shingle", "group").agg(
         F.count("*").alias("members"), F.min("n").alias("least"), F.max("n").alias("most")
@@ -256,12 +253,14 @@ def _links(rows: DataFrame, classes: DataFrame, stored: Callable, width: int, pe
         .filter(F.col("shared") >= needed)
         .select("class", "group")
     )
-    queries = stored(queries, "opened_groups")
+    queries = tables.store(queries, "opened_groups")
+    tables.drop("shared_shingles")
     batches = queries.groupBy("group").agg(F.ceil(F.count("*") / GROUP).alias("batches"))
     asked = queries.join(batches, "group").select("class", "group", F.pmod(F.xxhash64("class"), "batches").alias("batch"))
     opened = members.select("class", "group").join(batches, "group")
     opened = opened.select("class", "group", F.explode(F.sequence(F.lit(0).cast("long"), F.col("batches") - 1)).alias("batch"))
-    compared = stored(asked.union(opened).distinct(), "compared_classes")
+    compared = tables.store(asked.union(opened).distinct(), "compared_classes")
+    tables.drop("shingle_groups", "opened_groups")
 
     # Only texts of classes that are compared are read again and moved.
     wanted = compared.select("class").distinct().join(classes, "class").select(F.col("first").alias("wanted")).distinct()
