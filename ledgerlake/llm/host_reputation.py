@@ -11,16 +11,17 @@ too low.  Everything is written as DataFrame expressions.
 from __future__ import annotations
 
 import string
+from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlake.sources.tables import new_location
 
 LEVELS = ("suffix", "domain", "host")
-# Suffixes of two parts under which names are registered.
-TWO_PART_SUFFIXES = ("ac.uk", "co.jp", "co.nz", "co.uk", "co.za", "com.au", "com.br", "com.cn", "gov.uk", "org.uk")
+# Under a country's two letters, these parts belong to the suffix, as in co.uk.
+GENERIC_PARTS = ("ac", "co", "com", "edu", "gob", "gov", "gouv", "govt", "mil", "ne", "net", "or", "org")
 
 
 @dataclass(frozen=True)
@@ -48,14 +49,39 @@ def _after_scheme(url: str | Column) -> Column:
     return F.when(at > 0, F.substring(url, at + 3, F.length(url))).otherwise("")
 
 
-def _levels(host: Column) -> dict[str, Column]:
-    two = F.substring_index(host, ".", -2)
-    double = two.isin(*TWO_PART_SUFFIXES)
-    return {
-        "suffix": F.when(double, two).otherwise(F.substring_index(host, ".", -1)),
-        "domain": F.when(double, F.substring_index(host, ".", -3)).otherwise(two),
-        "host": host,
-    }
+def read_suffixes(spark: SparkSession, location: str) -> list[str]:
+    """Suffixes from a file in the format of the Public Suffix List: one a line, with
+    ``*.`` for any name, ``!`` for exceptions and ``//`` before comments."""
+    lines = spark.read.text(location).select(F.regexp_extract("value", r"^\s*(\S*)", 1).alias("suffix"))
+    return [row.suffix for row in lines.filter("suffix != '' AND NOT startswith(suffix, '//')").distinct().collect()]
+
+
+def machine_name(host: Column) -> Column:
+    """A host without user name, port and final dot."""
+    return F.regexp_replace(host, r"^.*@|\.?(:[0-9]*)?$", "")
+
+
+def _levels(name: Column, suffixes: Sequence[str] = ()) -> dict[str, Column]:
+    """Suffix, registered domain and host of a machine; numeric addresses have no parts."""
+    last = lambda n: F.substring_index(name, ".", -n)
+    if suffixes:
+        plain = [suffix for suffix in suffixes if suffix[0] not in "*!"]
+        open_to_all = [suffix[2:] for suffix in suffixes if suffix.startswith("*.")]
+        exceptions = [suffix[1:] for suffix in suffixes if suffix.startswith("!")]
+        longest = max(suffix.count(".") + 1 for suffix in suffixes)
+        parts = F.lit(1)
+        for n in range(2, longest + 1):
+            wild = last(n - 1).isin(open_to_all) & (last(n) != last(n - 1)) & ~last(n).isin(exceptions)
+            parts = F.when(last(n).isin(plain) & (last(n) != last(n - 1)) | wild, n).otherwise(parts)
+    else:
+        longest = 2
+        parts = F.when(last(2).rlike(rf"^({'|'.join(GENERIC_PARTS)})\.[a-z]{{2}}$"), 2).otherwise(1)
+
+    def cut(more: int) -> Column:
+        lengths = (F.when(parts == n, last(n + more)) for n in range(1, longest + 1))
+        return F.when(name.rlike(r"^[0-9.]+$|^\["), name).otherwise(F.coalesce(*lengths))
+
+    return {"suffix": cut(0), "domain": cut(1), "host": name}
 
 
 def matching_rule(host: Column, path: Column, rules: list[Rule]) -> Column:
@@ -68,17 +94,17 @@ def matching_rule(host: Column, path: Column, rules: list[Rule]) -> Column:
     return F.coalesce(*fits, F.lit(None).cast("string"))
 
 
-def reputations(outcomes: DataFrame, certainty: float = 1.64) -> DataFrame:
+def reputations(outcomes: DataFrame, certainty: float = 1.64, suffixes: Sequence[str] = ()) -> DataFrame:
     """Posterior of the share of good pages for every suffix, domain and host.
 
     ``outcomes`` has ``url`` and ``good`` (boolean); rows with a null in either, or
-    without a host, teach nothing.  Returns ``level``, ``name``, ``mean`` and
+    without a host, teach nothing.  Ports and user names do not matter.  Returns ``level``, ``name``, ``mean`` and
     ``upper``.
     """
-    host = url_host("url")
+    levels = _levels(machine_name(url_host("url")), suffixes)
     counts = _stored(
         outcomes.filter("url IS NOT NULL AND good IS NOT NULL")
-        .select(F.col("good").cast("int").alias("good"), *(column.alias(name) for name, column in _levels(host).items()))
+        .select(F.col("good").cast("int").alias("good"), *(column.alias(name) for name, column in levels.items()))
         .filter("host != ''")
         .groupBy(*LEVELS)
         .agg(F.count("*").alias("n"), F.sum("good").alias("good"))
@@ -123,26 +149,34 @@ def _prior_strength(groups: DataFrame) -> float:
 
 
 def judge_urls(
-    pages: DataFrame, outcomes: DataFrame, rules: list[Rule], url: str = "url", min_good: float = 0.5
+    pages: DataFrame,
+    outcomes: DataFrame,
+    rules: list[Rule],
+    url: str = "url",
+    min_good: float = 0.5,
+    suffixes: Sequence[str] = (),
 ) -> DataFrame:
     """``pages`` with ``host``, ``path``, ``rule``, ``verdict`` and ``upper``.
 
     The longest fitting rule decides; without one, a url is blocked if the upper
     bound for its host, or else for its domain or suffix, is below ``min_good``.
     Urls without a host or with an unknown suffix are allowed.  Existing columns of these
-    names are replaced; repeated rows stay.
+    names are replaced; repeated rows stay.  ``suffixes``, as :func:`read_suffixes` gives
+    them, tell under which names domains are registered; without them, common second
+    parts such as ``co`` and ``com`` count under the suffixes of countries.
     """
     new = ("host", "path", "rule", "verdict", "upper")
     rows = pages.select(F.struct(*(pages[name] for name in pages.columns if name not in new)).alias("row"), pages[url].alias("url"))
     rows = rows.select("row", url_host("url").alias("host"), url_path("url").alias("path"))
-    known = reputations(outcomes)
+    rows = rows.withColumn("machine", machine_name(F.col("host")))
+    known = reputations(outcomes, suffixes=suffixes)
     # One row per host: the most specific level with labels decides.
-    hosts = rows.select("host").distinct()
-    for level, column in _levels(F.col("host")).items():
+    hosts = rows.select("machine").distinct()
+    for level, column in _levels(F.col("machine"), suffixes).items():
         named = known.filter(F.col("level") == level).select(F.col("name").alias(f"{level}_name"), F.col("upper").alias(f"{level}_upper"))
         hosts = hosts.join(named, column == F.col(f"{level}_name"), "left")
-    hosts = hosts.select(F.col("host").alias("known_host"), F.coalesce("host_upper", "domain_upper", "suffix_upper", F.lit(1.0)).alias("upper"))
-    judged = rows.join(hosts, rows["host"] == hosts["known_host"], "left").withColumn(
+    hosts = hosts.select(F.col("machine").alias("known_machine"), F.coalesce("host_upper", "domain_upper", "suffix_upper", F.lit(1.0)).alias("upper"))
+    judged = rows.join(hosts, rows["machine"] == hosts["known_machine"], "left").withColumn(
         "rule", matching_rule(F.col("host"), F.col("path"), rules)
     )
     allowed = [rule.pattern for rule in rules if rule.allow]

@@ -200,6 +200,23 @@ def test_main_text_of_a_page_without_article_keeps_headings_and_lists():
     assert html_text.extract(page).split("\n") == ["Title", text, text, text, *items, "Quote", "Key", "Value", text]
 
 
+def test_main_text_survives_class_names_about_the_page():
+    text = "A made-up sentence that is long enough to count. " * 3
+    for opening in ('<div class="content has-sidebar">', '<article class="post comments-open">', '<div id="main" class="no-menu">'):
+        page = f'<body><div class="sidebar-left">Other things</div>{opening}<h1>Title</h1><p>{text}</p></body>'
+        assert html_text.extract(page) == "Title\n" + text.strip()
+
+
+def test_main_text_of_plain_sections_drops_only_menus():
+    # The menu and the linked paragraph both consist of links; their ratio of text to tags tells them apart.
+    long = ("A made-up sentence that is long enough to count. " * 12).strip()
+    menu = "".join(f'<li><a href="/{n}">Topic {n}</a></li>' for n in range(8))
+    page = f"""<body><div><ul>{menu}</ul></div><section><h1>Title</h1></section><section><p>{long}</p><p>{long}</p></section>
+    <div><p><a href="/more">{long}</a></p></div><section><ul><li>First tip</li><li>Second tip</li></ul></section>
+    <section><p>{long}</p></section><section><p>The end.</p></section></body>"""
+    assert html_text.extract(page).split("\n") == ["Title", long, long, long, "First tip", "Second tip", long, "The end."]
+
+
 def test_every_participant_becomes_the_assistant(spark):
     rows = [(1, 0, "system", "Be kind"), (1, 2, "bo", "hello"), (1, 1, "ann", "hi <|end|>"), (1, 3, None, None), (None, 1, "x", "y")]
     turns = spark.createDataFrame(rows, "conv_id long, turn long, role string, text string")
@@ -245,6 +262,24 @@ def test_urls_are_judged_by_rule_then_reputation(spark):
     assert host_reputation.judge_urls(pages, outcomes.limit(0), rules).filter("verdict = 'block'").count() == 1
 
 
+def test_reputation_keeps_to_registered_domains(spark, tmp_path):
+    seen = [("http://bad.co.in/a", False)] * 60 + [("http://fine.co.in", True)] * 60 + [("http://10.0.0.7/", False)] * 60
+    seen += [("http://bad.city.kawa.jp", False)] * 60 + [("http://other.city.kawa.jp", True)] * 60
+    outcomes = spark.createDataFrame(seen, "url string, good boolean")
+    urls = {"http://new.co.in/": "allow", "http://shop.bad.co.in:80/x": "block", "http://me:pw@bad.co.in.": "block"}
+    urls |= {"http://10.0.0.7:8080": "block", "http://11.0.0.7": "allow"}
+    pages = spark.createDataFrame([(url,) for url in urls], "url string")
+    assert {row.url: row.verdict for row in host_reputation.judge_urls(pages, outcomes, [host_reputation.Rule("none/", True)]).collect()} == urls
+    (tmp_path / "suffixes.txt").write_text("// made up for this test\njp\n*.kawa.jp\n!city.kawa.jp\nco.in\n")
+    suffixes = host_reputation.read_suffixes(spark, str(tmp_path / "suffixes.txt"))
+    hosts = ["a.b.x.kawa.jp", "a.city.kawa.jp", "shop.bad.co.in", "example.jp", "jp", "1.2.3.4"]
+    levels = host_reputation._levels(F.col("host"), suffixes)
+    rows = spark.createDataFrame([(host,) for host in hosts], "host string").select(levels["suffix"], levels["domain"]).collect()
+    assert [tuple(row) for row in rows] == [
+        ("x.kawa.jp", "b.x.kawa.jp"), ("jp", "kawa.jp"), ("co.in", "bad.co.in"), ("jp", "example.jp"), ("jp", "jp"), ("1.2.3.4", "1.2.3.4")
+    ]
+
+
 def test_nearest_vectors_against_brute_force(spark):
     dice = np.random.default_rng(2)
     vectors = dice.normal(size=(8, 12))[dice.integers(0, 8, 3000)] + 0.5 * dice.normal(size=(3000, 12))
