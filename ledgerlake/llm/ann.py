@@ -10,22 +10,22 @@ recall is reached.  Queries that find too few vectors there go to all partitions
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlake.sources.tables import new_location
 
 SAMPLE = 6000  # vectors that the partitions are learned from
-PARTITIONS = 16
+PARTITIONS = 16  # at least; a larger table gets one for every block, as far as the sample can tell them apart
 BLOCK = 8192  # vectors, or queries, compared in one task
 
 
 def _distances(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Squared distances, with an error that grows with the lengths of the vectors."""
     return np.maximum((a**2).sum(1)[:, None] + (b**2).sum(1)[None, :] - 2 * a @ b.T, 0)
 
 
@@ -64,22 +64,26 @@ def cut_graph(vectors: np.ndarray, neighbours: np.ndarray, parts: int, rounds: i
 class Router:
     """A classifier from vectors to partitions, and how many of them to visit."""
 
+    centre: np.ndarray
     weights: np.ndarray
     bias: np.ndarray
     visits: int
 
     def ranked(self, vectors: np.ndarray) -> np.ndarray:
         """Partitions of each vector, most probable first."""
-        return np.argsort(-(vectors @ self.weights + self.bias), axis=1, kind="stable")
+        return np.argsort(-((vectors - self.centre) @ self.weights + self.bias), axis=1, kind="stable")
 
 
 def fit_router(vectors: np.ndarray, parts: int = PARTITIONS, recall: float = 0.97, k: int = 10) -> Router:
     """Cut the sample, learn the classifier and choose the number of visits."""
     parts = max(1, min(parts, len(vectors) // 20))
+    centre = vectors.mean(0)
     if parts == 1:
-        return Router(np.zeros((vectors.shape[1], 1)), np.zeros(1), 1)
-    part = cut_graph(vectors, _neighbours(vectors, vectors, k + 1), parts)
-    target = np.eye(parts)[part]
+        return Router(centre, np.zeros((vectors.shape[1], 1)), np.zeros(1), 1)
+    given, vectors = vectors, vectors - centre
+    near = _neighbours(vectors, vectors, k + 1)
+    # Learn where the neighbours of a vector are, itself included.
+    target = np.eye(parts)[cut_graph(vectors, near, parts)][near].mean(1)
     spread = vectors.std() + 1e-12
     inputs, weights, bias = vectors / spread, np.zeros((vectors.shape[1], parts)), np.zeros(parts)
     for _ in range(300):  # softmax regression by gradient descent
@@ -89,14 +93,15 @@ def fit_router(vectors: np.ndarray, parts: int = PARTITIONS, recall: float = 0.9
         error = (chance - target) / len(vectors)
         weights -= 1.0 * (inputs.T @ error + 1e-4 * weights)
         bias -= 1.0 * error.sum(0)
-    router = Router(weights / spread, bias, parts)
-    asked = vectors[:: max(1, len(vectors) // 500)]
-    placed, routes = router.ranked(vectors)[:, 0], router.ranked(asked)
+    router = Router(centre, weights / spread, bias, parts)
+    step = max(1, len(vectors) // 500)
+    asked = vectors[::step]
+    placed, routes = router.ranked(given)[:, 0], router.ranked(given[::step])
     true = np.argsort(_distances(asked, vectors), axis=1)[:, 1 : k + 1]
     place_of = np.argsort(routes, axis=1)
     needed = place_of[np.arange(len(asked))[:, None], placed[true]] + 1
     visits = next(v for v in range(1, parts + 1) if (needed <= v).mean() >= recall or v == parts)
-    return Router(router.weights, bias, visits)
+    return replace(router, visits=visits)
 
 
 def _matrix(column: pd.Series) -> np.ndarray:
@@ -125,55 +130,60 @@ def nearest(vectors: DataFrame, queries: DataFrame, key: str = "vec_id", vector:
     if sizes is None:
         return spark.createDataFrame([], "query_id long, rank int, vec_id long, score double")
     rows, asked = (df.filter(F.size("vector") == sizes["length"]) for df in (rows, asked))
-    total, n_asked = sizes["count"], asked.count()
     sample = rows.orderBy(F.xxhash64("id"), "id").limit(SAMPLE).toPandas()
-    router = fit_router(_matrix(sample["vector"]))
+    router = fit_router(_matrix(sample["vector"]), max(PARTITIONS, -(-sizes["count"] // BLOCK)))
     parts = len(router.bias)
-    cuts = -(-total // (parts * BLOCK))  # large partitions are cut, so that a task holds a bounded number of each side
 
-    def route(visits: int):
-        def routed(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-            for frame in frames:
-                if len(frame):
-                    ranked = router.ranked(_matrix(frame["vector"]))[:, :visits]
-                    yield frame.loc[frame.index.repeat(ranked.shape[1])].assign(part=ranked.ravel())
+    def routed(some: DataFrame, visits: int) -> DataFrame:
+        @F.pandas_udf("array<int>")
+        def ranked(column: pd.Series) -> pd.Series:
+            return pd.Series(list(router.ranked(_matrix(column))[:, :visits].astype(np.int32)) if len(column) else [])
 
-        return routed
+        return some.select("*", F.explode(ranked("vector")).alias("part"))
 
-    schema = "id long, vector array<double>, part int"
-    every = lambda n: F.explode(F.sequence(F.lit(0), F.lit(int(n) - 1)))
-    number = lambda n: F.pmod(F.xxhash64("id"), F.lit(int(n))).cast("int")
-    placed = rows.mapInPandas(route(1), schema).select("*", number(cuts).alias("cut"))
+    def blocks(some: DataFrame) -> Column:
+        """Into how many blocks to cut the rows of a partition, so that a task holds a bounded number."""
+        counts = dict(some.groupBy("part").count().collect())
+        return F.get(F.array(*(F.lit(max(1, -(-counts.get(part, 0) // BLOCK))) for part in range(parts))), F.col("part"))
+
+    every = lambda n: F.explode(F.sequence(F.lit(0), n - 1))
+    number = lambda n: F.pmod(F.xxhash64("id"), n).cast("int")
+    placed = routed(rows, 1)
+    cuts = blocks(placed)
 
     def search(probe: pd.DataFrame, block: pd.DataFrame) -> pd.DataFrame:
         found = []
         if len(probe) and len(block):
             block = block.sort_values("id", kind="stable")
             ids, candidates = block["id"].to_numpy(), _matrix(block["vector"])
+            # Close to zero, rough distances lose fewer digits; what they may be off by is looked at exactly.
+            moved = candidates - router.centre
+            longest = (moved**2).sum(1).max()
             for query, one in zip(probe["id"], _matrix(probe["vector"])):
-                rough = _distances(one[None, :], candidates)[0]
+                rough = _distances((one - router.centre)[None, :], moved)[0]
                 rough[ids == query] = np.inf
                 limit = np.partition(rough, min(k, len(rough)) - 1)[min(k, len(rough)) - 1]
-                near = np.flatnonzero((rough <= limit + 1e-9 * (1 + limit)) & np.isfinite(rough))
+                near = np.flatnonzero((rough <= limit + 1e-12 * (longest + ((one - router.centre) ** 2).sum())) & np.isfinite(rough))
                 score = np.sqrt(((candidates[near] - one) ** 2).sum(1))
                 best = np.lexsort((ids[near], score))[:k]
                 found.append(pd.DataFrame({"query_id": query, "vec_id": ids[near][best], "score": score[best]}))
         return pd.concat(found) if found else pd.DataFrame({"query_id": [], "vec_id": [], "score": []})
 
-    def compare(some: DataFrame, count: int, visits: int) -> DataFrame:
-        keys, batches = ["part", "cut", "batch"], max(1, -(-count * visits // (parts * BLOCK)))
-        base = placed.select("*", every(batches).alias("batch"))
-        probes = some.mapInPandas(route(visits), schema).select("*", number(batches).alias("batch")).select("*", every(cuts).alias("cut"))
+    def compare(some: DataFrame, visits: int) -> DataFrame:
+        keys, probes = ["part", "cut", "batch"], routed(some, visits)
+        batches = blocks(probes)
+        base = placed.select("*", number(cuts).alias("cut"), every(batches).alias("batch"))
+        probes = probes.select("*", number(batches).alias("batch"), every(cuts).alias("cut"))
         return probes.groupBy(*keys).cogroup(base.groupBy(*keys)).applyInPandas(search, "query_id long, vec_id long, score double")
 
-    found = compare(asked, n_asked, router.visits)
+    found = compare(asked, router.visits)
     if router.visits < parts:
         location = new_location(spark, "nearest_vectors")
         found.write.parquet(location)
         found = spark.read.parquet(location)
         served = found.groupBy("query_id").count().filter(F.col("count") >= k).select("query_id")
         short = asked.join(served, asked["id"] == served["query_id"], "left_anti")
-        if n_short := short.count():
-            found = found.join(served, "query_id", "left_semi").unionByName(compare(short, n_short, parts))
+        if not short.isEmpty():
+            found = found.join(served, "query_id", "left_semi").unionByName(compare(short, parts))
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy("score", "vec_id"))
     return found.withColumn("rank", rank).filter(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")

@@ -301,6 +301,24 @@ def test_nearest_vectors_against_brute_force(spark):
     assert ann.nearest(table.limit(0), table.limit(0)).count() == 0
 
 
+def test_nearest_vectors_far_from_the_origin(spark, monkeypatch):
+    monkeypatch.setattr(ann, "BLOCK", 50)  # several blocks in each partition, and more partitions than usual
+    dice = np.random.default_rng(4)
+    vectors = 1e6 + dice.normal(size=(1200, 6))
+    vectors[:400] = vectors[0]  # a third of all rows are copies, so ids decide
+    table = spark.createDataFrame([(i, vector.tolist()) for i, vector in enumerate(vectors)], "vec_id long, embedding array<double>")
+    found = defaultdict(list)
+    for row in ann.nearest(table, table.filter("vec_id % 20 = 0").unionByName(table.filter("vec_id = 20"))).orderBy("query_id", "rank").collect():
+        found[row.query_id].append(row.vec_id)
+    assert found[0] == list(range(1, 11)) and found[20] == list(range(10))
+    hits = 0
+    for query in range(400, 1200, 20):
+        distance = np.linalg.norm(vectors - vectors[query], axis=1)
+        distance[query] = np.inf
+        hits += len(set(np.argsort(distance, kind="stable")[:10]) & set(found[query]))
+    assert hits >= 0.9 * 400
+
+
 def test_far_off_vectors_find_as_many_neighbours_as_others(spark):
     dice = np.random.default_rng(2)
     vectors = 20 * dice.normal(size=(5, 12))[dice.integers(0, 5, 160)] + 0.5 * dice.normal(size=(160, 12))
