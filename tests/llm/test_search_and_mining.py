@@ -13,6 +13,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ledgerlake.llm import hard_negatives, lexical_search, sketch_duplicates
+from ledgerlake.sources.tables import new_location
 from tests.llm.test_text_operators import DOCS, ODD_TEXTS, _components, _documents, _near_copies
 
 TERM = re.compile(r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+")
@@ -36,6 +37,20 @@ def test_sketched_duplicates_equal_brute_force(spark, width, percent):
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in found} == dict(enumerate(_components(texts, width, percent)))
 
 
+def test_a_family_of_copies_is_compared_in_few_groups(spark, monkeypatch):
+    places = {}
+
+    def remembered(spark, name):
+        places[name] = new_location(spark, name)
+        return places[name]
+
+    monkeypatch.setattr(sketch_duplicates, "new_location", remembered)
+    texts = _family(200, edits=30)
+    assert sketch_duplicates.near_duplicates(_documents(spark, texts), width=3, percent=85).count() == len(texts)
+    # All 200 fit into one batch, so hardly any text has to be compared in several groups.
+    assert 0 < spark.read.parquet(places["left_apart"]).count() <= 2 * len(texts)
+
+
 def test_sketched_duplicates_of_repeated_and_missing_ids(spark):
     rows = [(5, "a b c d", None, None, ""), (5, "a b c d", None, None, ""), (None, "a b c d", None, None, ""), (7, "A b C d", None, None, ""), (None, "q", None, None, "")]
     found = sketch_duplicates.near_duplicates(spark.createDataFrame(rows, DOCS), width=3, percent=85).collect()
