@@ -5,6 +5,7 @@ All texts here are made up for the tests.
 
 import random
 import re
+import tracemalloc
 from collections import Counter, defaultdict
 from itertools import product
 
@@ -64,6 +65,19 @@ def test_near_duplicates_equal_brute_force(spark, width, percent):
     assert {row.doc_id: (row.n_shingles, row.component_id) for row in found} == dict(enumerate(expected))
 
 
+def test_repeated_values_take_little_memory():
+    dice = np.random.default_rng(8)
+    held = [dice.integers(0, 1 << 20, 1000).astype(np.uint64) for _ in range(1000)]
+    values, counts = np.unique(np.concatenate(held), return_counts=True)
+    size = sum(part.nbytes for part in held)
+    tracemalloc.start()
+    found = near_duplicates.repeated_values(held)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert (found[0] == values[counts > 1]).all() and (found[1] == counts[counts > 1]).all()
+    assert not held and peak < 3 * size
+
+
 def test_near_duplicates_of_an_empty_table(spark):
     assert near_duplicates.near_duplicates(_documents(spark, [])).count() == 0
 
