@@ -9,6 +9,7 @@ from collections import Counter
 from math import floor, inf, log, nan
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -60,6 +61,12 @@ def test_sketched_duplicates_of_repeated_and_missing_ids(spark):
     assert sketch_duplicates.near_duplicates(_documents(spark, [])).count() == 0
 
 
+def test_band_keys_hold_their_position():
+    sketches = pd.DataFrame({"class": [1, 2], "sketch": [bytes(sketch_duplicates.REGISTERS), bytes([255]) * sketch_duplicates.REGISTERS]})
+    keys = next(sketch_duplicates._band_keys(iter([sketches])))["band"].to_numpy()
+    assert (keys & 63).tolist() == 2 * list(range(sketch_duplicates.BANDS)) and len(set(keys)) == len(keys)
+
+
 def test_registers_of_a_union_and_their_agreement():
     dice = np.random.default_rng(5)
     values = dice.integers(0, 1 << 63, 3000).astype(np.uint64)
